@@ -27,8 +27,7 @@ def review_export_bronze(reviews: DataFrame) -> DataFrame:
 
 # Versions equal in ingested_at, useful and text are rare but possible; these
 # columns then decide, so that the choice never depends on task order.
-LATEST_TIE_BREAK = [F.col(c).desc_nulls_last() for c in
-                    ("user_id", "business_id", "stars", "date", "funny", "cool")]
+LATEST_TIE_BREAK = ("user_id", "business_id", "stars", "date", "funny", "cool")
 
 
 def latest_review_versions(reviews: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
     :data:`LATEST_TIE_BREAK`."""
     return dedup_latest(reviews, ["review_id"], [
         F.col("ingested_at").desc(), F.col("useful").desc(),
-        F.col("text").desc_nulls_last(), *LATEST_TIE_BREAK])
+        F.col("text").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in LATEST_TIE_BREAK]])
 
 
 def review_rules(reviews: DataFrame):
