@@ -12,6 +12,8 @@ from tierlake.operators.ranking import top_n
 from tierlake.operators.windows import trend_metrics
 from tierlake.plans.silver import (silver_businesses, silver_checkins, silver_reviewers,
                                    silver_reviews, silver_tips)
+from tierlake.session import scratch_path
+from tierlake.sources.lake import mart_export, read_export, refresh_day_partitions, write_partitioned
 from tierlake.sources.tables import Tables
 
 GOLD_COLUMNS = ["review_date", "city", "n_reviews", "n_users", "avg_stars", "n_five_star"]
@@ -373,3 +375,27 @@ def business_categories(spark: SparkSession, root: str) -> DataFrame:
     b = Tables(spark, root).businesses
     return (b.select("business_id", F.posexplode_outer(split_list("categories")).alias("pos", "category"))
              .select("business_id", (F.col("pos") + 1).cast("int").alias("position"), "category"))
+
+
+# ---------------------------------------------------------------- publishing
+
+def publish_gold_daily(spark: SparkSession, gold: DataFrame, path: str) -> None:
+    """Write the daily city mart partitioned by ``review_date``."""
+    write_partitioned(gold, path, "overwrite", ["review_date"])
+
+
+def refresh_daily_city_activity(spark: SparkSession, reviews: DataFrame, businesses: DataFrame,
+                                path: str, start: str, end: str) -> None:
+    """Rebuild the mart's days in ``[start, end)`` from all reviews as they
+    are now, so late reviews of those days count."""
+    gold = daily_city_activity(reviews_with_city(reviews, businesses)).select(*GOLD_COLUMNS)
+    refresh_day_partitions(spark, gold, path, "review_date", start, end)
+
+
+def gold_mart_export(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily city mart as files sorted by day then city (nulls
+    first), replacing the previous export, and return what was published."""
+    path = scratch_path(spark, "gold_mart_export")
+    mart_export(gold_daily_city_activity(spark, root), path,
+                [F.col("review_date").asc(), F.col("city").asc_nulls_first()])
+    return read_export(spark, path)
