@@ -59,9 +59,9 @@ FROM (SELECT *, changed_at >= review_ts - INTERVAL 365 DAY AS fresh FROM j)
 """
 
 BUSINESS_EXPORT_RECONCILE_SQL = f"""
-WITH e AS (SELECT business_id, name, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city,
+WITH e AS (SELECT business_id, name, lower(trim(city, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) AS city,
              is_open, stars FROM businesses),
-  l AS (SELECT business_id, name, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city,
+  l AS (SELECT business_id, name, lower(trim(city, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) AS city,
           is_open, stars FROM ({state_at()})),
   j AS (SELECT coalesce(e.business_id, l.business_id) AS business_id,
           e.business_id IS NOT NULL AS in_e, l.business_id IS NOT NULL AS in_l,

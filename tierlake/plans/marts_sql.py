@@ -150,7 +150,7 @@ SELECT a.u AS user_a, a.f AS user_b FROM e a JOIN e b ON a.u = b.f AND a.f = b.u
 """
 
 REVIEW_TEXT_DUPLICATES_SQL = WITH_SILVER + """
-SELECT sha256(lower(regexp_replace(text, '^\\s+|\\s+$', '', 'g'))) AS text_sha256,
+SELECT sha256(lower(trim(text, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))))) AS text_sha256,
   count(*) AS n_reviews, count(DISTINCT user_id) AS n_users, count(DISTINCT business_id) AS n_businesses,
   list_sort(list(review_id)) AS review_ids
 FROM sr GROUP BY 1 HAVING count(*) >= 2

@@ -14,7 +14,7 @@ FROM ({SILVER_REVIEWS_CTE}) sr LEFT JOIN ({SILVER_BUSINESSES_CTE}) sb USING (bus
 
 QUESTIONS_CTE = f"""
 SELECT question_id, text, CAST(vector AS DOUBLE[]) AS vector, business_id,
-  lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city,
+  lower(trim(city, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) AS city,
   list_distinct(regexp_extract_all(lower(text), '{TERM}')) AS qterms
 FROM questions
 """

@@ -7,6 +7,8 @@ views under their own names.  The ``*_CTE`` fragments are shared bodies.
 # Whitespace removed around free text: space, tab, carriage return, line feed.
 EDGE_WS = "(' ' || chr(9) || chr(13) || chr(10))"
 
+
+
 EXPORT_TS = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
              "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
 
@@ -48,11 +50,11 @@ WHERE ok_user AND ok_stars AND ok_date AND ok_text
 
 SILVER_BUSINESSES_CTE = """
 SELECT business_id,
-  regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
-  lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city,
+  trim(name, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) AS name,
+  lower(trim(city, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) AS city,
   state,
-  nullif(regexp_replace(address, '^\\s+|\\s+$', '', 'g'), '') AS address,
-  nullif(regexp_replace(postal_code, '^\\s+|\\s+$', '', 'g'), '') AS postal_code,
+  nullif(trim(address, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), '') AS address,
+  nullif(trim(postal_code, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), '') AS postal_code,
   CASE WHEN latitude = 0.0 AND longitude = 0.0 THEN NULL ELSE latitude END AS latitude,
   CASE WHEN latitude = 0.0 AND longitude = 0.0 THEN NULL ELSE longitude END AS longitude,
   stars, review_count, is_open = 1 AS is_open,
@@ -60,7 +62,7 @@ SELECT business_id,
            []::VARCHAR[]) AS categories,
   attributes, updated_at
 FROM (SELECT *, list_transform(string_split(categories, ','),
-        lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS parts FROM businesses)
+        lambda x: trim(x, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) AS parts FROM businesses)
 """
 
 REVIEWS_TO_SILVER_SQL = SILVER_REVIEWS_CTE
@@ -97,14 +99,14 @@ CHECKINS_TO_SILVER_SQL = SILVER_CHECKINS_CTE
 
 SILVER_REVIEWERS_CTE = f"""
 SELECT user_id,
-  nullif(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), '') AS name,
+  nullif(trim(name, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), '') AS name,
   {export_ts('member_since')} AS member_since,
   review_count, average_stars, useful, funny, cool, fans,
   coalesce(list_sort(list_distinct(list_transform(
     list_filter(string_split(
       regexp_replace(regexp_replace(
         ',' || array_to_string(list_transform(string_split(elite, ','),
-                 lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), ',') || ',',
+                 lambda x: trim(x, (' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))), ',') || ',',
         ',20,20,', ',2020,', 'g'), ',20,20,', ',2020,', 'g'), ','),
       lambda x: regexp_full_match(x, '\\d{{4}}')),
     lambda x: CAST(x AS INTEGER)))), []::INTEGER[]) AS elite_years,
