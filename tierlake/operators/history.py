@@ -95,37 +95,69 @@ def scd2_apply(dim: DataFrame, log: DataFrame, batch: DataFrame, keys: Sequence[
 
 def as_of_join(spine: DataFrame, features: DataFrame, keys: Sequence[str],
                spine_ts: str, feature_ts: str, feature_order: Sequence[str],
-               feature_cols: Sequence[str], prefix: str = "f_") -> DataFrame:
+               feature_cols: Sequence[str], prefix: str = "f_",
+               bucket_seconds: int = 30 * 86_400) -> DataFrame:
     """For each spine row, the latest feature row of the same key with
     ``feature_ts`` at or before ``spine_ts`` (features sort first on equal
     times; among features of one instant the last by ``feature_order`` wins).
 
     The feature row is carried whole as one struct, so null fields never pick
-    up older values.  Spine and features are stacked and scanned once per key
-    in time order; no spine-by-feature pairs are formed.  Output columns are
-    the spine's plus ``prefix + c`` for ``c`` in ``feature_cols`` and
-    ``prefix + feature_ts``.
+    up older values.  Output columns are the spine's plus ``prefix + c`` for
+    ``c`` in ``feature_cols`` and ``prefix + feature_ts``.
+
+    No spine-by-feature pairs are formed: spine and feature rows are stacked
+    and scanned in time order.  The scan is split by key *and* time bucket,
+    so a key with a large share of the rows still spreads over many tasks;
+    each bucket starts from the latest feature of earlier buckets, found by a
+    small per-key scan over bucket summaries.
     """
-    packed = F.struct(F.col(feature_ts).alias("_ts"),
-                      *[F.col(c).alias(c) for c in feature_cols])
+    width = bucket_seconds * 1_000_000
+    knames = [f"_k{i}" for i in range(len(keys))]
+    onames = [f"_o{i}" for i in range(len(feature_order))]
+    packed = F.struct(F.col(feature_ts).alias("_ts"), *[F.col(c).alias(c) for c in feature_cols])
+    feat_type = features.select(packed.alias("p")).schema["p"].dataType
     spine_cols = spine.columns
-    s = spine.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                     F.col(spine_ts).alias("_t"), F.lit(1).alias("_side"),
-                     *[F.lit(None).cast("long").alias(f"_o{i}") for i in range(len(feature_order))],
-                     F.struct(*[F.col(c) for c in spine_cols]).alias("_spine"),
-                     F.lit(None).cast(features.select(packed.alias("p")).schema["p"].dataType).alias("_feat"))
-    f = features.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                        F.col(feature_ts).alias("_t"), F.lit(0).alias("_side"),
-                        *[F.col(c).cast("long").alias(f"_o{i}") for i, c in enumerate(feature_order)],
-                        F.lit(None).cast(spine.select(F.struct(*[F.col(c) for c in spine_cols]).alias("s"))
-                                         .schema["s"].dataType).alias("_spine"),
-                        packed.alias("_feat"))
-    w = (Window.partitionBy(*[f"_k{i}" for i in range(len(keys))])
-               .orderBy("_t", "_side", *[f"_o{i}" for i in range(len(feature_order))])
+    spine_struct = F.struct(*[F.col(c) for c in spine_cols])
+    spine_type = spine.select(spine_struct.alias("s")).schema["s"].dataType
+
+    def bucket(c: str):
+        return F.floor(F.unix_micros(F.col(c)) / width)
+
+    f = features.select(*[F.col(k).alias(n) for k, n in zip(keys, knames)],
+                        F.col(feature_ts).alias("_t"),
+                        *[F.col(c).cast("long").alias(n) for c, n in zip(feature_order, onames)],
+                        packed.alias("_feat")).withColumn("_b", bucket("_t"))
+    s = spine.select(*[F.col(k).alias(n) for k, n in zip(keys, knames)],
+                     F.col(spine_ts).alias("_t"), spine_struct.alias("_spine")).withColumn("_b", bucket("_t"))
+
+    # Latest feature of each (key, bucket), then for every bucket holding spine
+    # rows the latest feature of any earlier bucket (the carry-in).
+    last_in = (f.groupBy(*knames, "_b")
+                .agg(F.max(F.struct("_t", *onames, "_feat")).alias("_m"))
+                .select(*knames, "_b", F.col("_m._feat").alias("_lf")))
+    grid = (s.select(*knames, "_b").distinct().withColumn("_lf", F.lit(None).cast(feat_type))
+             .unionByName(last_in)
+             .groupBy(*knames, "_b").agg(F.max("_lf").alias("_lf")))
+    wb = (Window.partitionBy(*knames).orderBy("_b")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (grid.withColumn("_feat", F.last("_lf", ignorenulls=True).over(wb))
+                 .filter(F.col("_feat").isNotNull())
+                 .select(*knames, "_b", F.lit(None).cast("timestamp").alias("_t"),
+                         *[F.lit(None).cast("long").alias(n) for n in onames], "_feat"))
+
+    def side(df: DataFrame, n: int, with_spine: bool) -> DataFrame:
+        return df.select(*knames, "_b", "_t", F.lit(n).alias("_side"),
+                         *([F.col(o) for o in onames] if not with_spine
+                           else [F.lit(None).cast("long").alias(o) for o in onames]),
+                         F.col("_spine") if with_spine else F.lit(None).cast(spine_type).alias("_spine"),
+                         F.lit(None).cast(feat_type).alias("_feat") if with_spine else F.col("_feat"))
+
+    stacked = side(carry, 0, False).unionByName(side(f, 0, False)).unionByName(side(s, 1, True))
+    w = (Window.partitionBy(*knames, "_b")
+               .orderBy(F.col("_t").asc_nulls_first(), "_side", *onames)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = (s.unionByName(f)
-               .withColumn("_hit", F.last("_feat", ignorenulls=True).over(w))
-               .filter(F.col("_side") == 1))
+    joined = (stacked.withColumn("_hit", F.last("_feat", ignorenulls=True).over(w))
+                     .filter(F.col("_side") == 1))
     return joined.select(*[F.col(f"_spine.{c}").alias(c) for c in spine_cols],
                          F.col("_hit._ts").alias(prefix + feature_ts),
                          *[F.col(f"_hit.{c}").alias(prefix + c) for c in feature_cols])

@@ -30,13 +30,25 @@ def rolling_features(df: DataFrame, keys: Sequence[str], ts: str, value: str,
 
     ``spans`` maps a suffix to a span in seconds.  Rows at the same instant as
     the current row (and the row itself) are outside the window; a row exactly
-    one span earlier is inside.  Ordering is by microseconds, so the frame
+    one span earlier is inside.  Frames are ranges over microseconds, so the
     bounds are exact.
+
+    The work is split by time as well as by entity: rows fall into buckets one
+    longest span wide, and each row is also copied into the next bucket as
+    history.  A window over ``(entity, bucket)`` then sees every row it needs,
+    so a very active entity spreads over many tasks (each holding at most two
+    spans of its rows) instead of landing in one.
     """
-    out = df.withColumn("_us", F.unix_micros(F.col(ts)))
+    longest = max(spans.values()) * 1_000_000
+    us = F.unix_micros(F.col(ts))
+    base = df.withColumn("_us", us).withColumn("_bucket", F.floor(F.col("_us") / longest))
+    rows = (base.withColumn("_target", F.lit(True))
+                .unionByName(base.withColumn("_bucket", F.col("_bucket") + 1)
+                                 .withColumn("_target", F.lit(False))))
+    out = rows
     for suffix, seconds in spans.items():
-        w = (Window.partitionBy(*keys).orderBy("_us")
+        w = (Window.partitionBy(*keys, "_bucket").orderBy("_us")
                    .rangeBetween(-seconds * 1_000_000, -1))
         out = (out.withColumn(f"n_{suffix}", F.count(F.col(value)).over(w))
                   .withColumn(f"avg_{suffix}", F.avg(F.col(value)).over(w)))
-    return out.drop("_us")
+    return out.filter(F.col("_target")).drop("_us", "_bucket", "_target")

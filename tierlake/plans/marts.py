@@ -9,7 +9,7 @@ from tierlake.functions.text import split_list, strip_ws, words
 from tierlake.operators.aggregates import entity_summary, pivot_counts
 from tierlake.operators.joins import enrich_fact, presence_flags
 from tierlake.operators.ranking import top_n
-from tierlake.operators.windows import trend_metrics
+from tierlake.operators.windows import rolling_features, trend_metrics
 from tierlake.plans.silver import (silver_businesses, silver_checkins, silver_reviewers,
                                    silver_reviews, silver_tips)
 from tierlake.session import scratch_path
@@ -399,3 +399,14 @@ def gold_mart_export(spark: SparkSession, root: str) -> DataFrame:
     mart_export(gold_daily_city_activity(spark, root), path,
                 [F.col("review_date").asc(), F.col("city").asc_nulls_first()])
     return read_export(spark, path)
+
+
+def reviewer_rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 30-day and 365-day review activity of each review's author,
+    counting only reviews strictly before the review's time."""
+    r = silver_reviews(Tables(spark, root).reviews).select("review_id", "user_id", "review_ts", "stars")
+    f = rolling_features(r, ["user_id"], "review_ts", "stars",
+                         {"30d": 30 * 86_400, "365d": 365 * 86_400})
+    return f.select("review_id", "user_id", "review_ts",
+                    F.col("n_30d").alias("n_reviews_30d"), F.col("avg_30d").alias("avg_stars_30d"),
+                    F.col("n_365d").alias("n_reviews_365d"), F.col("avg_365d").alias("avg_stars_365d"))

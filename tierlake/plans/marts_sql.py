@@ -177,3 +177,13 @@ FROM (SELECT business_id, c, unnest(generate_series(1, len(c))) AS i FROM b WHER
 UNION ALL
 SELECT business_id, NULL, NULL FROM b WHERE len(c) = 0
 """
+
+REVIEWER_ROLLING_FEATURES_SQL = WITH_SILVER + """
+SELECT a.review_id, a.user_id, a.review_ts,
+  count(b.review_id) FILTER (WHERE b.review_ts >= a.review_ts - INTERVAL 30 DAY) AS n_reviews_30d,
+  avg(b.stars) FILTER (WHERE b.review_ts >= a.review_ts - INTERVAL 30 DAY) AS avg_stars_30d,
+  count(b.review_id) AS n_reviews_365d, avg(b.stars) AS avg_stars_365d
+FROM sr a LEFT JOIN sr b ON a.user_id = b.user_id AND b.review_ts < a.review_ts
+  AND b.review_ts >= a.review_ts - INTERVAL 365 DAY
+GROUP BY a.review_id, a.user_id, a.review_ts
+"""
