@@ -81,16 +81,19 @@ def refresh_day_partitions(spark: SparkSession, rows: DataFrame, path: str, day_
     """
     lo, hi = _days(start, end)
     in_range = (F.col(day_col) >= F.lit(lo)) & (F.col(day_col) < F.lit(hi))
-    fresh = rows.filter(in_range)
-    stale: list[dt.date] = []
-    if path_exists(spark, path):
-        old_days = spark.read.parquet(path).filter(in_range).select(day_col).distinct()
-        new_days = fresh.select(day_col).distinct()
-        stale = [r[0] for r in old_days.join(new_days, day_col, "left_anti").collect()]
-    write_partitioned(fresh, path, "overwrite", [day_col])
-    empty = fresh.drop(day_col).limit(0)
-    for day in stale:
-        empty.write.mode("overwrite").parquet(path_join(path, f"{day_col}={day.isoformat()}"))
+    fresh = rows.filter(in_range).persist()
+    try:
+        stale: list[dt.date] = []
+        if path_exists(spark, path):
+            old_days = spark.read.parquet(path).filter(in_range).select(day_col).distinct()
+            new_days = fresh.select(day_col).distinct()
+            stale = [r[0] for r in old_days.join(new_days, day_col, "left_anti").collect()]
+        write_partitioned(fresh, path, "overwrite", [day_col])
+        empty = fresh.drop(day_col).limit(0)
+        for day in stale:
+            empty.write.mode("overwrite").parquet(path_join(path, f"{day_col}={day.isoformat()}"))
+    finally:
+        fresh.unpersist()
 
 
 def mart_export(df: DataFrame, path: str, sort_by: Sequence, fmt: str = "parquet",
