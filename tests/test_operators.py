@@ -202,3 +202,11 @@ def test_expectation_report_and_profile(spark):
     assert rep["k_unique"].failed == 2 and not rep["k_unique"].passed
     prof = {r.column_name: r for r in table_profile(df).collect()}
     assert prof["k"].n_nulls == 1 and prof["k"].n_distinct == 2 and prof["v"].max_value == "4"
+
+
+def test_scd2_same_across_bucket_sizes(spark):
+    changes = changes_df(spark, CHANGES)
+    args = (["business_id"], "changed_at", "seq", "op", ["name", "city", "categories", "is_open", "stars"])
+    wide = scd2_build(changes, *args).collect()
+    for seconds in (3600, 86_400):
+        assert sorted(scd2_build(changes, *args, bucket_seconds=seconds).collect()) == sorted(wide)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.dedup import first_by
+from tierlake.operators.windows import next_in_key, previous_in_key
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -41,15 +42,9 @@ def live_rows(table: DataFrame, op: str, delete_value: str = "d") -> DataFrame:
     return table.filter(F.col(op) != delete_value)
 
 
-def _null_safe_same(cols: Sequence[str], prev_suffix: str) -> Column:
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"{c}{prev_suffix}"))
-    return same
-
-
 def scd2_build(changes: DataFrame, keys: Sequence[str], ts: str, sequence: str,
-               op: str, tracked: Sequence[str], delete_value: str = "d") -> DataFrame:
+               op: str, tracked: Sequence[str], delete_value: str = "d",
+               bucket_seconds: int = 30 * 86_400) -> DataFrame:
     """Type-2 history from a change log.
 
     Per key, changes are ordered by ``ts``; of several at one instant only the
@@ -58,25 +53,28 @@ def scd2_build(changes: DataFrame, keys: Sequence[str], ts: str, sequence: str,
     closes the current one; a delete closes it and opens nothing.  Output: one
     row per version with the opening change's image, ``valid_from``,
     ``valid_to`` (null while current) and ``is_current``.
+
+    The previous change and the next boundary of each change are found by
+    time-bucketed scans (:func:`previous_in_key`, :func:`next_in_key`), so a
+    key with a long history is not confined to one task.
     """
     per_instant = first_by(changes.withColumn("_neg_seq", -F.col(sequence)),
                            [*keys, ts], ["_neg_seq"],
                            [c for c in changes.columns if c not in (*keys, ts)])
-    w = Window.partitionBy(*keys).orderBy(ts)
-    prev = per_instant
-    for c in [op, *tracked]:
-        prev = prev.withColumn(f"{c}__prev", F.lag(c).over(w))
+    prev = previous_in_key(per_instant, keys, ts,
+                           F.struct(*[F.col(c).alias(c) for c in [op, *tracked]]), "_prev",
+                           bucket_seconds)
     is_delete = F.col(op) == delete_value
-    opens = ~is_delete & (F.col(f"{op}__prev").isNull()
-                          | (F.col(f"{op}__prev") == delete_value)
-                          | ~_null_safe_same(tracked, "__prev"))
-    boundaries = prev.filter(opens | is_delete).withColumn("_opens", opens)
-    wb = Window.partitionBy(*keys).orderBy(ts)
-    versions = (boundaries.withColumn("valid_to", F.lead(ts).over(wb))
-                          .filter(F.col("_opens"))
-                          .withColumn("valid_from", F.col(ts))
-                          .withColumn("is_current", F.col("valid_to").isNull()))
-    return versions.drop("_opens", *[f"{c}__prev" for c in [op, *tracked]])
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
+    opens = ~is_delete & (F.col("_prev").isNull() | (F.col(f"_prev.{op}") == delete_value) | ~same)
+    boundaries = prev.filter(opens | is_delete).withColumn("_opens", opens).drop("_prev")
+    versions = (next_in_key(boundaries, keys, ts, ts, "valid_to", bucket_seconds)
+                .filter(F.col("_opens"))
+                .withColumn("valid_from", F.col(ts))
+                .withColumn("is_current", F.col("valid_to").isNull()))
+    return versions.drop("_opens")
 
 
 def scd2_apply(dim: DataFrame, log: DataFrame, batch: DataFrame, keys: Sequence[str],

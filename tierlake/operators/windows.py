@@ -52,3 +52,44 @@ def rolling_features(df: DataFrame, keys: Sequence[str], ts: str, value: str,
         out = (out.withColumn(f"n_{suffix}", F.count(F.col(value)).over(w))
                   .withColumn(f"avg_{suffix}", F.avg(F.col(value)).over(w)))
     return out.filter(F.col("_target")).drop("_us", "_bucket", "_target")
+
+
+def _bucketed(df: DataFrame, ts: str, width_us: int) -> DataFrame:
+    return df.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / width_us))
+
+
+def previous_in_key(df: DataFrame, keys: Sequence[str], ts: str, value, out: str,
+                    bucket_seconds: int = 30 * 86_400) -> DataFrame:
+    """Add ``out``: the ``value`` struct of the previous row of the same key in
+    ``ts`` order (null for the first row).  ``ts`` must be unique per key.
+
+    Equivalent to ``lag(value)`` over ``partitionBy(keys).orderBy(ts)``, but
+    split by time bucket: each bucket's first row takes the last row of the
+    earlier buckets, found by a per-key scan over one summary row per bucket.
+    A key with a large share of the rows therefore spreads over many tasks.
+    """
+    width = bucket_seconds * 1_000_000
+    b = _bucketed(df.withColumn("_v", value), ts, width)
+    summary = b.groupBy(*keys, "_b").agg(F.max(F.struct(F.col(ts).alias("_t"), F.col("_v"))).alias("_last"))
+    grid = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_b", F.last("_last", ignorenulls=True).over(grid)["_v"].alias("_carry"))
+    w = Window.partitionBy(*keys, "_b").orderBy(ts)
+    return (b.join(carry, [*keys, "_b"])
+             .withColumn(out, F.coalesce(F.lag("_v").over(w), F.col("_carry")))
+             .drop("_v", "_b", "_carry"))
+
+
+def next_in_key(df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str,
+                bucket_seconds: int = 30 * 86_400) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same key in ``ts`` order
+    (null for the last row), split by time bucket like :func:`previous_in_key`."""
+    width = bucket_seconds * 1_000_000
+    b = _bucketed(df, ts, width)
+    summary = b.groupBy(*keys, "_b").agg(F.min(F.struct(F.col(ts).alias("_t"), F.col(value).alias("_v")))
+                                         .alias("_first"))
+    grid = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    carry = summary.select(*keys, "_b", F.first("_first", ignorenulls=True).over(grid)["_v"].alias("_carry"))
+    w = Window.partitionBy(*keys, "_b").orderBy(ts)
+    return (b.join(carry, [*keys, "_b"])
+             .withColumn(out, F.coalesce(F.lead(value).over(w), F.col("_carry")))
+             .drop("_b", "_carry"))
