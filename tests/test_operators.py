@@ -16,7 +16,7 @@ from tierlake.operators.retrieval import chunk_documents, hashed_embedding, hybr
 from tierlake.operators.setops import reconcile, union_evolving
 from tierlake.operators.validate import validate_route
 from tierlake.operators.windows import rolling_features
-from tierlake.plans.feed import judge_payloads
+from tierlake.plans.feed import assess_payloads
 from tierlake.sources.rows import preview, rows_to_table
 
 T0 = dt.datetime(2024, 1, 1)
@@ -61,7 +61,7 @@ PAYLOADS = [
 
 def test_payload_rules(spark):
     df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(PAYLOADS)], "i int, payload string")
-    got = {r.i: r.errors for r in judge_payloads(df).collect()}
+    got = {r.i: r.errors for r in assess_payloads(df).collect()}
     assert got == {i: e for i, (_, e) in enumerate(PAYLOADS)}
 
 

@@ -15,7 +15,7 @@ def _string_field(f: str) -> str:
     return f"CASE WHEN json_type(oj, '$.{f}') = 'VARCHAR' THEN json_extract_string(oj, '$.{f}') END"
 
 
-def judged_cte(stars_repair: bool = False, source: str = f"({BRONZE_CTE})") -> str:
+def assessed_cte(stars_repair: bool = False, source: str = f"({BRONZE_CTE})") -> str:
     stars_val = ("CASE WHEN json_type(oj, '$.stars') IN ('UBIGINT', 'BIGINT') "
                  "THEN TRY_CAST(json_extract(oj, '$.stars') AS INTEGER) END")
     if stars_repair:
@@ -54,13 +54,13 @@ FROM (
 
 FEED_DEAD_LETTERS_SQL = f"""
 SELECT topic, "partition", "offset", key, payload, broker_ts, errors
-FROM ({judged_cte()}) WHERE len(errors) > 0
+FROM ({assessed_cte()}) WHERE len(errors) > 0
 """
 
 KEPT_CTE = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY broker_ts, "partition", "offset") AS rn
-  FROM ({judged_cte()}) WHERE len(errors) = 0) WHERE rn = 1
+  FROM ({assessed_cte()}) WHERE len(errors) = 0) WHERE rn = 1
 """
 
 EVENT_SELECT = """
@@ -75,7 +75,7 @@ FROM ({KEPT_CTE}) k LEFT JOIN ({SILVER_BUSINESSES_CTE}) b USING (business_id)
 """
 
 INGEST_METRICS_SQL = f"""
-WITH j AS ({judged_cte()}), k AS ({KEPT_CTE})
+WITH j AS ({assessed_cte()}), k AS ({KEPT_CTE})
 SELECT j.topic, j."partition", count(*) AS received,
   count(*) FILTER (WHERE len(j.errors) > 0) AS rejected,
   count(*) FILTER (WHERE len(j.errors) = 0 AND k.event_id IS NULL) AS duplicates,
@@ -87,7 +87,7 @@ GROUP BY j.topic, j."partition"
 
 DEAD_LETTER_REPLAY_SQL = f"""
 WITH dead AS ({FEED_DEAD_LETTERS_SQL}),
-     rj AS ({judged_cte(True, "(SELECT * EXCLUDE (errors) FROM dead)")}),
+     rj AS ({assessed_cte(True, "(SELECT * EXCLUDE (errors) FROM dead)")}),
      rk AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY broker_ts, "partition", "offset") AS rn
         FROM rj WHERE len(errors) = 0) WHERE rn = 1)

@@ -1,6 +1,6 @@
 """DuckDB statements of what the streaming jobs converge to, used to check them."""
 
-from tierlake.plans.feed_sql import BRONZE_CTE, FEED_CONSOLIDATE_BATCH_SQL, KEPT_CTE, judged_cte
+from tierlake.plans.feed_sql import BRONZE_CTE, FEED_CONSOLIDATE_BATCH_SQL, KEPT_CTE, assessed_cte
 from tierlake.plans.history_sql import BUSINESS_CHANGE_UPSERT_SQL
 from tierlake.plans.silver_sql import SILVER_BUSINESSES_CTE
 
@@ -16,7 +16,7 @@ FROM ({FEED_CONSOLIDATE_BATCH_SQL}) WHERE false
 STREAM_REVIEW_DEDUP_SQL = f"""
 SELECT event_id, "partition", "offset", broker_ts, payload FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY broker_ts, "partition", "offset") AS rn
-  FROM ({judged_cte()}) WHERE is_obj AND event_id IS NOT NULL)
+  FROM ({assessed_cte()}) WHERE is_obj AND event_id IS NOT NULL)
 WHERE rn = 1
 """
 
