@@ -97,3 +97,10 @@ WHERE k.event_id NOT IN (SELECT event_id FROM ({KEPT_CTE}))
 """
 
 FEED_TO_BRONZE_BATCH_SQL = BRONZE_CTE
+
+REVIEW_LANGUAGE_MIX_SQL = f"""
+WITH e AS ({FEED_CONSOLIDATE_BATCH_SQL}),
+  g AS (SELECT city, lang, count(*) AS n_events, count(*) FILTER (WHERE type = 'review') AS n_reviews,
+          count(*) FILTER (WHERE type = 'tip') AS n_tips FROM e GROUP BY ALL)
+SELECT *, n_events / sum(n_events) OVER (PARTITION BY city) AS share_of_city FROM g
+"""
