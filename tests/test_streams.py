@@ -96,3 +96,20 @@ def test_business_upsert_survives_replayed_batches(spark, root):
     B.start_business_upsert(spark, stream, lake, ck)
     assert reconcile(B.read_current(spark, lake), history.business_change_upsert(spark, root)).count() == 0
     assert B.read_version(spark, lake, 0) is not None
+
+
+def test_dead_letter_replay_updates_the_lake(spark, root, topic_dir):
+    lake, ck = fresh()
+    businesses = Tables(spark, root).businesses
+    S.start_consolidation(spark, stream_of(spark, topic_dir), businesses, lake, ck)
+    before = S.read_dead_letters(spark, lake).count()
+    for _ in range(2):        # a rerun of the same replay changes nothing
+        got = S.replay_dead_letters(spark, lake, businesses, 10_000)
+    want = feed.dead_letter_replay(spark, root)
+    assert reconcile(got.select(*feed.EVENT_COLUMNS), want).count() == 0
+    after = S.read_dead_letters(spark, lake)
+    fixed = feed.assess_payloads(feed.feed_dead_letters(spark, root).drop("errors"), repair_stars=True)
+    assert after.count() == before - fixed.filter(F.size("errors") == 0).count()
+    events = S.read_silver_events(spark, lake)
+    assert events.select("event_id").distinct().count() == events.count()
+    assert S.replay_dead_letters(spark, lake, businesses, 10_001).count() == 0
