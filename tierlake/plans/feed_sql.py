@@ -6,7 +6,7 @@ ISO_REGEX = "\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2
 
 BRONZE_CTE = """
 SELECT decode(key) AS key, decode(value) AS payload, topic, "partition", "offset",
-  "timestamp" AS broker_ts, CAST("timestamp" AS DATE) AS ingest_date
+  timezone('UTC', "timestamp") AS broker_ts, CAST(timezone('UTC', "timestamp") AS DATE) AS ingest_date
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM feed_messages)
 """
 
@@ -39,7 +39,7 @@ FROM (
   SELECT *,
     {s('event_id')} AS event_id, {s('type')} AS type, {s('business_id')} AS business_id,
     {s('user_id')} AS user_id,
-    CASE WHEN regexp_full_match({s('ts')}, '{ISO_REGEX}') THEN TRY_CAST({s('ts')} AS TIMESTAMPTZ) END AS event_ts,
+    CASE WHEN regexp_full_match({s('ts')}, '{ISO_REGEX}') THEN timezone('UTC', TRY_CAST({s('ts')} AS TIMESTAMPTZ)) END AS event_ts,
     {stars_val} AS stars0,
     {s('text')} AS text,
     coalesce(CASE WHEN json_type(oj, '$.schema_version') IN ('UBIGINT', 'BIGINT')
