@@ -149,3 +149,18 @@ def test_daily_refresh_reruns_and_clears_empty_days(spark):
         refresh_day_partitions(spark, new, path, "day", "2024-01-02", "2024-01-05")
     got = {(r.day, r.n) for r in spark.read.parquet(path).collect()}
     assert got == {(d[0], 1), (d[1], 2), (d[3], 2), (d[4], 1), (d[5], 1)}
+
+
+def test_search_grids_do_not_depend_on_block_sizes(spark, root):
+    t = Tables(spark, root)
+    docs = retrieval.review_docs(t).select(F.col("review_id").alias("doc_id"), "business_id", "city",
+                                           retrieval.terms("text").alias("terms"))
+    q = retrieval.question_table(t)
+    whole = retrieval.R.bm25_search(docs, q)
+    small = retrieval.R.bm25_search(docs, q, docs_per_block=97, queries_per_block=3)
+    assert reconcile(whole, small).count() == 0
+    cand = retrieval.vector_candidates(t).withColumn("cell", F.lit(0))
+    qp = q.withColumn("probe_cells", F.array(F.lit(0)))
+    exact = retrieval.R.ivf_search(cand, qp)
+    tiny = retrieval.R.ivf_search(cand, qp, vectors_per_block=41, queries_per_block=4)
+    assert reconcile(exact, tiny).count() == 0 and exact.count() > 0
