@@ -210,3 +210,13 @@ def test_scd2_same_across_bucket_sizes(spark):
     wide = scd2_build(changes, *args).collect()
     for seconds in (3600, 86_400):
         assert sorted(scd2_build(changes, *args, bucket_seconds=seconds).collect()) == sorted(wide)
+
+
+def test_session_boundaries(spark):
+    from tierlake.streaming.feed import sessionize
+    ts = [T0, T0 + dt.timedelta(minutes=30), T0 + dt.timedelta(minutes=60, microseconds=1),
+          T0 + dt.timedelta(minutes=60, microseconds=1)]
+    ev = spark.createDataFrame([("u", t, i == 0) for i, t in enumerate(ts)] + [("v", T0, False)],
+                               "user_id string, event_ts timestamp, is_review boolean")
+    got = sorted((r.user_id, r.session_start, r.n_events, r.n_reviews) for r in sessionize(ev).collect())
+    assert got == [("u", T0, 2, 1), ("u", ts[2], 2, 0), ("v", T0, 1, 0)]
