@@ -13,7 +13,7 @@ from tierlake.functions.text import blank_to_null, is_blank, split_list, strip_e
 from tierlake.functions.time import parse_export_time
 from tierlake.operators.dedup import dedup_latest
 from tierlake.operators.validate import validate_route
-from tierlake.sources.tables import Tables
+from tierlake.sources.tables import Tables, read_declared
 
 REVIEW_ERRORS = ("user_id_required", "stars_invalid", "date_invalid", "text_required")
 
@@ -94,8 +94,9 @@ def review_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_export_to_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze review table: the export without loss, plus its load day."""
-    return review_export_bronze(Tables(spark, root).reviews)
+    """Bronze review table: the export, read with its declared schema, without
+    loss, plus its load day."""
+    return review_export_bronze(read_declared(spark, root, "reviews"))
 
 
 # ---------------------------------------------------------------- businesses

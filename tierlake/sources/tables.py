@@ -36,6 +36,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return zone_timestamps(spark.read.parquet(table_path(root, name)))
 
 
+# Declared schemas of the exports that land in bronze unchanged.
+EXPORT_SCHEMAS = {
+    "reviews": ("review_id string, user_id string, business_id string, stars double, useful int, "
+                "funny int, cool int, text string, date string, ingested_at timestamp_ntz"),
+}
+
+
+def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An export read with its declared schema (columns and types fixed by the
+    platform, not inferred from the files), timestamps as UTC instants."""
+    ensure_utc(spark)
+    return zone_timestamps(spark.read.schema(EXPORT_SCHEMAS[name]).parquet(table_path(root, name)))
+
+
 class Tables:
     """Lazy accessor for the exported tables under one root."""
 
