@@ -113,3 +113,16 @@ def test_dead_letter_replay_updates_the_lake(spark, root, topic_dir):
     events = S.read_silver_events(spark, lake)
     assert events.select("event_id").distinct().count() == events.count()
     assert S.replay_dead_letters(spark, lake, businesses, 10_001).count() == 0
+
+
+def test_first_arrivals_and_late_routing_over_batches(spark, root, topic_dir):
+    con = duck(root)
+    lake, ck = fresh()
+    for _ in range(2):
+        S.start_dedup(spark, stream_of(spark, topic_dir), lake, os.path.join(ck, "d"))
+    assert_same(S.read_first_arrivals(spark, lake).select("event_id", "partition", "offset", "broker_ts", "payload"),
+                con, streams_sql.STREAM_REVIEW_DEDUP_SQL)
+    S.start_late_routing(spark, stream_of(spark, topic_dir), lake, os.path.join(ck, "l"))
+    assert_same(S.read_late_events(spark, lake).select(
+        "event_id", "type", "business_id", "event_ts", "broker_ts", "lag_seconds", "event_date"),
+        con, streams_sql.STREAM_LATE_ROUTING_SQL)
