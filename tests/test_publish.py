@@ -63,3 +63,14 @@ def test_embedding_refresh_applies_actions(spark, root):
     # A second refresh over the new store has nothing left to embed except empty texts.
     again = retrieval.R.is_zero_vector("vector")
     assert mine.filter(F.col("vector").isNotNull() & again).count() == 0
+
+
+def test_classifier_run_stores_model_scores_and_metrics(spark, root, lake):
+    from pyspark.ml import PipelineModel
+    publish.classifier_run(spark, root, lake, run_id="c1")
+    metrics = spark.read.parquet(os.path.join(lake, "gold", "classifier_metrics")).filter("run_id = 'c1'")
+    assert sorted(r.split for r in metrics.collect()) == ["test", "validation"]
+    scores = spark.read.parquet(os.path.join(lake, "gold", "classifier_scores")).filter("run_id = 'c1'")
+    assert scores.count() == metrics.agg(F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))).first()[0]
+    model = PipelineModel.load(os.path.join(lake, "gold", "models", "c1", "review_rating_classifier"))
+    assert len(model.stages) == 7
