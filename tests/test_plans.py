@@ -47,3 +47,10 @@ def test_windows_have_partition_keys(spark, root, job):
     assert windows
     for w in windows:
         assert w.partitionSpec().size() > 0, w.toString()
+
+
+def test_top_n_limits_each_group_before_the_shuffle(spark, root):
+    names = [n.nodeName() for n in nodes(marts.top_businesses_per_city(spark, root))]
+    assert "WindowGroupLimit" in names
+    names = [n.nodeName() for n in nodes(silver.reviews_to_silver(spark, root))]
+    assert names.count("WindowGroupLimit") >= 1
