@@ -164,3 +164,15 @@ def test_search_grids_do_not_depend_on_block_sizes(spark, root):
     exact = retrieval.R.ivf_search(cand, qp)
     tiny = retrieval.R.ivf_search(cand, qp, vectors_per_block=41, queries_per_block=4)
     assert reconcile(exact, tiny).count() == 0 and exact.count() > 0
+
+
+def test_wider_refresh_gives_the_same_overlapping_days(spark):
+    d = [dt.date(2024, 2, 1) + dt.timedelta(days=i) for i in range(10)]
+    rows = spark.createDataFrame([(x, "c", i) for i, x in enumerate(d)], "day date, city string, n int")
+    narrow = os.path.join(tempfile.mkdtemp(prefix="narrow-"), "t")
+    wide = os.path.join(tempfile.mkdtemp(prefix="wide-"), "t")
+    refresh_day_partitions(spark, rows, narrow, "day", "2024-02-03", "2024-02-06")
+    refresh_day_partitions(spark, rows, wide, "day", "2024-02-01", "2024-02-11")
+    overlap = "day >= '2024-02-03' AND day < '2024-02-06'"
+    assert reconcile(spark.read.parquet(narrow), spark.read.parquet(wide).filter(overlap)).count() == 0
+    assert spark.read.parquet(narrow).count() == 3 and spark.read.parquet(wide).count() == 10
