@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tierlake.llm.common import stored, word_count
 from tierlake.llm.fingerprints import edited_with_next
 from tierlake.llm.mixing import by_position, plan_mix
+from tierlake.llm.packing import pack, token_pieces
 from tierlake.llm.personal import BASE_KINDS as PERSONAL_KINDS
 from tierlake.llm.personal import personal_summary
 from tierlake.llm.secrets import BASE_KINDS, Ledger, blob_id, secret_summary
 from tierlake.llm.sharding import shard_by_size
 from tierlake.llm.spans import span_report
+from tierlake.llm.tokenfiles import read_checksums, write_token_files
+from tierlake.llm.tokenization import vocabulary
 from tierlake.session import path_join, scratch_path
 
 
@@ -52,3 +55,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents, and how near they stay after an edit."""
     return edited_with_next(table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' tokens packed into sequences of at most 1024."""
+    return pack(token_pieces(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json")))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from files."""
+    return read_checksums(write_token_files(table(spark, root, "documents"), vocabulary("word_bpe_49k.json")))
