@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tierlake.llm.common import stored, word_count
 from tierlake.llm.fingerprints import edited_with_next
 from tierlake.llm.mixing import by_position, plan_mix
+from tierlake.llm.neardup import duplicate_groups
 from tierlake.llm.packing import pack, token_pieces
+from tierlake.llm.pages import main_text
 from tierlake.llm.personal import BASE_KINDS as PERSONAL_KINDS
 from tierlake.llm.personal import personal_summary
+from tierlake.llm.quality import judge
 from tierlake.llm.secrets import BASE_KINDS, Ledger, blob_id, secret_summary
 from tierlake.llm.sharding import shard_by_size
 from tierlake.llm.spans import span_report
@@ -65,3 +68,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from files."""
     return read_checksums(write_token_files(table(spark, root, "documents"), vocabulary("word_bpe_49k.json")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts of every document and whether the learned rules keep it."""
+    judged = judge(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc.doc_id", *[f"counts.{c}" for c in counts], "base_failed", "kept")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicates of every document; one of each is kept."""
+    groups = duplicate_groups(table(spark, root, "documents"), width=2)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(table(spark, root, "pages"))
