@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -55,18 +56,20 @@ class CachedTokenizer(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.ids: list[list[int] | None] = []
         self.known_marks: dict[str, list[int]] = {}
-        self.flat = np.zeros(0, np.uint32)
-        self.lengths = np.zeros(0, np.int64)
+        # Ids of all known words end to end, and where each word's begin and how
+        # many they are (-1: the word needs its surroundings).
+        self.flat, self.starts, self.lengths = array("I"), array("q"), array("q")
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> int:
         found = self.word_ids(word)
-        self[word] = at = len(self.ids)
-        self.ids.append(found)
+        self[word] = at = len(self.starts)
+        self.starts.append(len(self.flat))
+        self.lengths.append(-1 if found is None else len(found))
+        self.flat.extend(found or ())
         return at
 
     def word_ids(self, word: str) -> list[int] | None:
@@ -78,7 +81,8 @@ class CachedTokenizer(dict):
             if core != word or core == letters:
                 found = self.letter_ids(letters, gap == " ")
             else:
-                found = self.ids[self[letters]]
+                at = self[letters]
+                found = self.flat[self.starts[at]:self.starts[at] + self.lengths[at]].tolist()
             lead = self.marks("\n") if gap == "\n" else []
             return lead + found + (self.marks(core[len(letters):]) if core != letters else [])
         if core and (core[0].isspace() or core[-1].isspace()):
@@ -102,15 +106,10 @@ class CachedTokenizer(dict):
         words = [(START + t).replace("\n", " \n").split(" ") for t in texts]
         counts = np.array([len(w) for w in words], np.int64)
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
-        fresh = self.ids[len(self.lengths):]
-        if fresh:
-            self.lengths = np.concatenate([self.lengths, [-1 if x is None else len(x) for x in fresh]])
-            self.flat = np.concatenate([self.flat, np.array([i for x in fresh if x for i in x], np.uint32)])
-            self.starts = np.cumsum(np.maximum(self.lengths, 0)) - np.maximum(self.lengths, 0)
-        lengths = self.lengths[numbers]
+        lengths, starts = np.array(self.lengths)[numbers], np.array(self.starts)[numbers]
         sizes = np.maximum(lengths, 0)
         before = np.cumsum(sizes) - sizes
-        ids = self.flat[np.repeat(self.starts[numbers] - before, sizes) + np.arange(int(sizes.sum()))]
+        ids = np.array(self.flat, np.uint32)[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
         ends = np.cumsum(counts)
         edges = np.concatenate([[0], np.cumsum(sizes)])
         odd = np.add.reduceat(lengths < 0, ends - counts) > 0 if len(texts) else []
