@@ -64,13 +64,19 @@ def describe(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFram
                             "signature": [signature(s).tobytes() if len(s) else None for s in sets]})
 
 
+def bands_of(hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of each signature."""
+    parts = hashes.reshape(len(hashes), BANDS, ROWS)
+    keys = np.zeros((len(hashes), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for i in range(ROWS):
+        keys = mixed(keys + parts[:, :, i])
+    return keys
+
+
 def band_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each class and band: the band's hash as its bucket."""
+    """One row for each class and band: the band's key as its bucket."""
     for frame in frames:
-        hashes = np.frombuffer(b"".join(frame["signature"]), np.uint32).reshape(len(frame), BANDS, ROWS)
-        keys = np.zeros((len(frame), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for i in range(ROWS):
-            keys = mixed(keys + hashes[:, :, i])
+        keys = bands_of(signatures(frame["signature"], np.uint32))
         yield pd.DataFrame({"bucket": keys.view(np.int64).ravel(), "set_key": np.repeat(frame["set_key"], BANDS)})
 
 
@@ -120,23 +126,31 @@ def test_pairs(frames: Iterator[pd.DataFrame], similarity: float, miss: float) -
         yield frame.loc[keep, ["a", "b"]]
 
 
-def test_block(_: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> pd.DataFrame:
-    """Candidates between two blocks of a bucket that no link connects yet."""
+def test_block(key: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> pd.DataFrame:
+    """Candidates between two blocks of a bucket that no link connects yet.
+
+    A pair that shares several buckets is tested in that of its first equal band.
+    """
     found = []
     if len(left) and len(right):
         one, other = signatures(left["short"], SHORT), signatures(right["short"], SHORT)
+        one_bands, other_bands = (np.frombuffer(b"".join(x["bands"]), np.uint32).reshape(-1, BANDS) for x in (left, right))
+        here = np.uint32(int(key[0]) & 0xFFFFFFFF)
         ids, groups = right["set_key"].to_numpy(), right["group"].to_numpy()
-        for row, name, group in zip(one, left["set_key"], left["group"]):
+        for row, bands, name, group in zip(one, one_bands, left["set_key"], left["group"]):
             apart = np.flatnonzero((groups != group) & (ids != name))
+            apart = apart[bands[(other_bands[apart] == bands).argmax(axis=1)] == here]
             keep = survivors(np.broadcast_to(row, (len(apart), HASHES)), other[apart], similarity, miss)
             found += [(min(name, x), max(name, x)) for x in ids[apart[keep]]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def shorten(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace signatures by one byte of each hash and half of each band's key."""
     for frame in frames:
-        short = signatures(frame["signature"], np.uint32).astype(SHORT)
-        yield frame.drop(columns="signature").assign(short=[s.tobytes() for s in short])
+        full = signatures(frame["signature"], np.uint32)
+        yield frame.drop(columns="signature").assign(
+            short=[s.tobytes() for s in full.astype(SHORT)], bands=[b.tobytes() for b in bands_of(full).astype(np.uint32)])
 
 
 def exact_links(_: tuple, pairs: pd.DataFrame, own: pd.DataFrame, similarity: float) -> pd.DataFrame:
@@ -199,7 +213,7 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
-def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-4,
+def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-3,
                      text: str = "text", doc_id: str = "doc_id", block: int = 512) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``similarity`` or more.
 
@@ -239,13 +253,13 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
                    .withColumn("left_blocks", F.ceil((F.col("all") - F.col("most")) / block).cast("int"))
                    .withColumn("right_blocks", F.ceil(F.col("all") / block).cast("int")))
     rest = stored(rest.select("bucket", "group", "main", "set_key", "left_blocks", "right_blocks", "signature").mapInPandas(
-        shorten, "bucket long, group long, main long, set_key long, left_blocks int, right_blocks int, short binary"), "unsettled")
+        shorten, "bucket long, group long, main long, set_key long, left_blocks int, right_blocks int, short binary, bands binary"), "unsettled")
     place = lambda count: F.pmod(F.xxhash64("set_key", F.lit(3)), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     outside = (rest.filter("group <> main").withColumn("x", place("left_blocks"))
-                   .select("bucket", "x", every("right_blocks").alias("y"), "set_key", "group", "short"))
+                   .select("bucket", "x", every("right_blocks").alias("y"), "set_key", "group", "short", "bands"))
     anyone = (rest.withColumn("y", place("right_blocks"))
-                  .select("bucket", every("left_blocks").alias("x"), "y", "set_key", "group", "short"))
+                  .select("bucket", every("left_blocks").alias("x"), "y", "set_key", "group", "short", "bands"))
     keys = ["bucket", "x", "y"]
     more = (outside.groupBy(*keys).cogroup(anyone.groupBy(*keys))
                    .applyInPandas(partial(test_block, similarity=similarity, miss=miss), "a long, b long"))
