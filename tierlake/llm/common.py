@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.session import scratch_path
@@ -27,6 +27,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Scratch tables of one job, removed together when its result is stored."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.root, self.tables = spark, scratch_path(spark, name), 0
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``stored``, for a table that only this job reads."""
+        self.tables += 1
+        path = f"{self.root}/{self.tables}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     trimmed = F.btrim(text, F.lit(SEPARATORS))

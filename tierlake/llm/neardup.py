@@ -15,7 +15,6 @@ skipped.  Work therefore follows the number of documents, not of pairs.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -24,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import stored
+from tierlake.llm.common import Workspace, stored
 from tierlake.llm.wordhash import mixed, window_hashes, word_hashes
 
 BANDS, ROWS = 40, 6
@@ -174,39 +173,41 @@ def full_sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFra
 class Verifier:
     """Confirms candidate pairs of classes on their full shingle sets."""
 
-    def __init__(self, texts: DataFrame, classes: DataFrame, width: int, similarity: float) -> None:
-        self.texts, self.classes, self.width, self.similarity = texts, classes, width, similarity
+    def __init__(self, work: Workspace, texts: DataFrame, classes: DataFrame, width: int, similarity: float) -> None:
+        self.work, self.texts, self.classes = work, texts, classes
+        self.width, self.similarity = width, similarity
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Read only the texts that a pair needs, one for each class, and bring
         every pair's second set to its first."""
-        pairs = stored(pairs.distinct(), "candidate-pairs")
+        work = self.work
+        pairs = work.store(pairs.distinct(), "candidate-pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        chosen = stored(self.classes.join(needed, "set_key").select("set_key", "text_key"), "candidate-texts")
-        sets = stored(self.texts.join(chosen, "text_key").groupBy("set_key").agg(F.first("text").alias("text"))
+        chosen = work.store(self.classes.join(needed, "set_key").select("set_key", "text_key"), "candidate-texts")
+        sets = work.store(self.texts.join(chosen, "text_key").groupBy("set_key").agg(F.first("text").alias("text"))
                           .mapInPandas(partial(full_sets, width=self.width), "set_key long, shingles binary"),
                       "candidate-sets")
         second = pairs.join(sets.toDF("b", "shingles"), "b")
-        return stored(second.groupBy("a").cogroup(sets.toDF("a", "own").groupBy("a"))
+        return work.store(second.groupBy("a").cogroup(sets.toDF("a", "own").groupBy("a"))
                       .applyInPandas(partial(exact_links, similarity=self.similarity), "a long, b long"), "links")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(work: Workspace, links: DataFrame) -> DataFrame:
     """``set_key, group``: the smallest name that links reach, for linked classes.
 
     Each turn gives every class the smallest group among its neighbours and then
     that group's own group, so paths shrink by half at least.
     """
-    edges = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = work.store(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
                         .distinct(), "edges")
-    state = stored(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("group"))
+    state = work.store(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("group"))
                         .withColumnRenamed("a", "set_key"), "groups")
     while True:
         near = (edges.join(state, edges["b"] == state["set_key"]).groupBy("a").agg(F.min("group").alias("near")))
         closer = (state.join(near, state["set_key"] == near["a"])
                        .select("set_key", F.col("group").alias("old"), F.least("group", "near").alias("step")))
         jump = state.select(F.col("set_key").alias("step"), F.col("group").alias("far"))
-        new = stored(closer.join(jump, "step", "left").select(
+        new = work.store(closer.join(jump, "step", "left").select(
             "set_key", "old", F.least("step", F.coalesce("far", "step")).alias("group")), "groups")
         state = new.select("set_key", "group")
         if new.filter("old <> group").isEmpty():
@@ -224,35 +225,36 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"))
-    described = stored(texts.mapInPandas(
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    described = work.store(texts.mapInPandas(
         partial(describe, width=width),
         "doc_id long, text_key long, n_shingles long, set_key long, signature binary"), "signatures")
-    classes = stored(described.filter("n_shingles > 0").groupBy("set_key").agg(
+    classes = work.store(described.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("text_key").alias("text_key"), F.min("doc_id").alias("doc_id"),
         F.first("signature").alias("signature")), "classes")
-    verifier = Verifier(texts, classes, width, similarity)
+    verifier = Verifier(work, texts, classes, width, similarity)
 
     members = classes.select("set_key", "signature").mapInPandas(band_keys, "bucket long, set_key long")
     leaders = members.groupBy("bucket").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    shared = stored(members.join(leaders, "bucket").select("bucket", "leader", "set_key"), "buckets")
+    shared = work.store(members.join(leaders, "bucket").select("bucket", "leader", "set_key"), "buckets")
     sign = classes.select("set_key", "signature")
     to_leader = shared.filter("leader <> set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b")).distinct()
     tested = (to_leader.join(sign.toDF("a", "left_signature"), "a").join(sign.toDF("b", "right_signature"), "b")
                        .mapInPandas(partial(test_pairs, similarity=similarity, miss=miss), "a long, b long"))
     links = verifier.links(tested)
-    groups = components(links)
+    groups = components(work, links)
 
     # Buckets in which several groups remain: all members meet those outside the
     # bucket's largest group, in blocks.
     grouped = shared.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
-    sizes = stored(grouped.groupBy("bucket", "group").agg(F.count("*").alias("n")), "bucket-groups")
+    sizes = work.store(grouped.groupBy("bucket", "group").agg(F.count("*").alias("n")), "bucket-groups")
     mixed_up = (sizes.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
                                             F.count("*").alias("groups"), F.sum("n").alias("all"), F.max("n").alias("most"))
                      .filter("groups > 1"))
     rest = (grouped.join(mixed_up, "bucket").join(sign, "set_key")
                    .withColumn("left_blocks", F.ceil((F.col("all") - F.col("most")) / block).cast("int"))
                    .withColumn("right_blocks", F.ceil(F.col("all") / block).cast("int")))
-    rest = stored(rest.select("bucket", "group", "main", "set_key", "left_blocks", "right_blocks", "signature").mapInPandas(
+    rest = work.store(rest.select("bucket", "group", "main", "set_key", "left_blocks", "right_blocks", "signature").mapInPandas(
         shorten, "bucket long, group long, main long, set_key long, left_blocks int, right_blocks int, short binary, bands binary"), "unsettled")
     place = lambda count: F.pmod(F.xxhash64("set_key", F.lit(3)), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -263,14 +265,16 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     keys = ["bucket", "x", "y"]
     more = (outside.groupBy(*keys).cogroup(anyone.groupBy(*keys))
                    .applyInPandas(partial(test_block, similarity=similarity, miss=miss), "a long, b long"))
-    groups = components(links.unionByName(verifier.links(more)))
+    groups = components(work, links.unionByName(verifier.links(more)))
 
     named = classes.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = stored(named.join(smallest, "group").select("set_key", "component_id"), "components")
+    found = work.store(named.join(smallest, "group").select("set_key", "component_id"), "components")
     result = described.join(found, "set_key", "left")
-    return result.select("doc_id", "text_key", "n_shingles",
-                         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    result = stored(result.select("doc_id", "text_key", "n_shingles", component.alias("component_id")), "duplicate-groups")
+    work.remove()
+    return result
 
 
 def without_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
