@@ -33,7 +33,7 @@ def test_lake_round_trip_and_partition_pruning(spark):
     df = df.withColumn("day", F.to_date("day"))
     lake_write(df, lake, "silver", "t", "overwrite", ["day"])
     lake_write(df.filter("day = '2024-01-01'").withColumn("id", F.col("id") + 100), lake, "silver",
-               "t", "overwrite", ["day"])
+               "t", "replace_partitions", ["day"])
     back = lake_scan(spark, lake, "silver", "t")
     assert back.count() == 30
     assert back.filter("day = '2024-01-01'").agg(F.min("id")).first()[0] >= 100
@@ -41,6 +41,26 @@ def test_lake_round_trip_and_partition_pruning(spark):
     assert "PartitionFilters: [isnotnull(day" in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_full_rebuild_leaves_no_stale_partition(spark):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    for day in ("2024-01-01", "2024-01-02"):
+        rows = spark.createDataFrame([(1, day)], "id int, day string")
+        lake_write(rows, lake, "silver", "moved", "overwrite", ["day"])
+    assert [(r["id"], str(r["day"])) for r in lake_scan(spark, lake, "silver", "moved").collect()] == [(1, "2024-01-02")]
+
+
+def test_one_large_partition_is_written_by_several_tasks(spark):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        rows = spark.range(400_000).select(F.xxhash64("id").alias("id"), F.lit("all").alias("kind"))
+        path = lake_write(rows, lake, "silver", "constant", "overwrite", ["kind"])
+    finally:
+        spark.conf.unset(size)
+    assert len([f for f in os.listdir(os.path.join(path, "kind=all")) if f.endswith(".parquet")]) > 1
+
+
 def test_topic_file_round_trip(spark):
     sink = tempfile.mkdtemp(prefix="topics-")
     msgs = spark.createDataFrame([(b"k1", b'{"x": 1}'), (None, b"null")], "key binary, value binary")

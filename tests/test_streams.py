@@ -126,3 +126,60 @@ def test_first_arrivals_and_late_routing_over_batches(spark, root, topic_dir):
     assert_same(S.read_late_events(spark, lake).select(
         "event_id", "type", "business_id", "event_ts", "broker_ts", "lag_seconds", "event_date"),
         con, streams_sql.STREAM_LATE_ROUTING_SQL)
+
+
+FEED_TABLES = {
+    "hourly": (S.start_hourly_windows, S.read_hourly_windows, streams_sql.STREAM_HOURLY_WINDOWS_SQL),
+    "features": (S.start_business_features, S.read_business_features, streams_sql.STREAM_BUSINESS_FEATURES_SQL),
+    "sessions": (S.start_sessions, S.read_sessions, streams_sql.STREAM_REVIEWER_SESSIONS_SQL),
+    "late": (S.start_late_routing, S.read_late_events, streams_sql.STREAM_LATE_ROUTING_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def shuffled_topic(spark, small_root):
+    """The topic in hostile batches: only rejected messages first, then the valid
+    ones partition by partition, each with the newest messages first, and among
+    them an invented event dated 2099."""
+    msgs = Tables(spark, small_root).feed_messages
+    future = msgs.filter("cast(value as string) like '%\"type\"%'").limit(1).select(
+        "key", F.encode(F.lit('{"event_id": "%s", "type": "tip", "business_id": "b", "user_id": "u", '
+                              '"ts": "2099-01-01T00:00:00.000000Z", "text": "made up"}' % ("f" * 32)), "utf-8").alias("value"),
+        "topic", F.lit(0).alias("partition"), F.lit(10**9).cast("long").alias("offset"), "timestamp")
+    every = msgs.unionByName(future)
+    bad = feed.dead_letters(feed.assess_payloads(feed.land_bronze(every))).select(*feed.MESSAGE_ID)
+    good = every.join(bad, feed.MESSAGE_ID, "left_anti").select(*msgs.columns)
+    middle = msgs.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    parts = [every.join(bad, feed.MESSAGE_ID, "left_semi").select(*msgs.columns)]
+    for number in range(3):
+        mine = good.filter(F.col("partition") == number)
+        parts += [mine.filter(F.col("timestamp") > middle), mine.filter(F.col("timestamp") <= middle)]
+    out = tempfile.mkdtemp(prefix="shuffled-")
+    for i, part in enumerate(parts):
+        folder = os.path.join(out, f"part{i}")
+        part.coalesce(1).write.parquet(folder)
+        name = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        os.rename(os.path.join(folder, name), os.path.join(out, f"messages-{i}.parquet"))
+        os.utime(os.path.join(out, f"messages-{i}.parquet"), (10**9 + i, 10**9 + i))
+    whole = tempfile.mkdtemp(prefix="whole-")
+    every.coalesce(1).write.parquet(os.path.join(whole, "feed_messages.parquet"))
+    con = duck(small_root)
+    con.execute(f"CREATE OR REPLACE VIEW feed_messages AS SELECT * FROM read_parquet('{whole}/feed_messages.parquet/*.parquet')")
+    return out, con
+
+
+@pytest.mark.parametrize("name", FEED_TABLES)
+def test_tables_do_not_depend_on_batches(spark, shuffled_topic, name):
+    folder, con = shuffled_topic
+    start, read, sql = FEED_TABLES[name]
+    lake, ck = fresh()
+    start(spark, stream_of(spark, folder), lake, ck)
+    columns = [c[0] for c in con.execute(sql).description]
+    assert_same(read(spark, lake).select(*columns), con, sql)
+
+
+def test_consolidation_of_batches_with_only_bad_or_valid_messages(spark, small_root, shuffled_topic):
+    folder, con = shuffled_topic
+    lake, ck = fresh()
+    S.start_consolidation(spark, stream_of(spark, folder), Tables(spark, small_root).businesses, lake, ck)
+    assert_same(S.read_silver_events(spark, lake).select(*feed.EVENT_COLUMNS), con, streams_sql.FEED_CONSOLIDATE_SQL)

@@ -91,7 +91,7 @@ def review_hash_embeddings(spark: SparkSession, root: str, lake: str) -> str:
     out = reviews.select("review_id", F.lit(HASH_ENCODER).alias("encoder"),
                          F.sha2("text", 256).alias("text_sha256"), vector.alias("vector"),
                          F.current_timestamp().alias("embedded_at"))
-    return lake_write(out, lake, "gold", "review_vectors", "overwrite", ["encoder"])
+    return lake_write(out, lake, "gold", "review_vectors", "replace_partitions", ["encoder"])
 
 
 def apply_embedding_refresh(actions: DataFrame, texts: DataFrame, stored: DataFrame, encoder_id: str,

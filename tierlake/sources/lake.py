@@ -25,11 +25,12 @@ def table_location(lake: str, tier: str, table: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the Hadoop file system that owns it."""
+    """Whether a path, or any path that matches a pattern, exists in the Hadoop
+    file system that owns it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return bool(fs.globStatus(hpath))
 
 
 def lake_scan(spark: SparkSession, lake: str, tier: str, table: str, where=None) -> DataFrame:
@@ -39,29 +40,28 @@ def lake_scan(spark: SparkSession, lake: str, tier: str, table: str, where=None)
 
 
 def lake_write(df: DataFrame, lake: str, tier: str, table: str, mode: str = "append",
-               partition_by: Sequence[str] = (), files_per_partition: int | None = None) -> str:
-    """Append to or overwrite a tier table; with ``mode='overwrite'`` and
-    partition columns only the partitions present in ``df`` are replaced.
-
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one per partition it happens to hold.
-    """
+               partition_by: Sequence[str] = ()) -> str:
+    """Write a tier table and return its path; see :func:`write_partitioned`."""
     path = table_location(lake, tier, table)
-    write_partitioned(df, path, mode, partition_by, files_per_partition)
+    write_partitioned(df, path, mode, partition_by)
     return path
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",
-                      partition_by: Sequence[str] = (),
-                      files_per_partition: int | None = None) -> None:
-    out = df
-    if partition_by:
-        if files_per_partition:
-            salt = (F.rand(seed=17) * files_per_partition).cast("int")
-            out = out.repartition(*[F.col(c) for c in partition_by], salt)
-        else:
-            out = out.repartition(*[F.col(c) for c in partition_by])
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+                      partition_by: Sequence[str] = ()) -> None:
+    """Write a table, partitioned by ``partition_by``.
+
+    ``append`` adds rows, ``overwrite`` replaces the whole table, and
+    ``replace_partitions`` replaces only the partitions that have rows in ``df``.
+
+    Rows are rebalanced by the partition columns first: each task writes few
+    files, and adaptive execution splits a partition that is too large for one
+    task.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    overwrite = "dynamic" if mode == "replace_partitions" else "static"
+    writer = (out.write.mode("append" if mode == "append" else "overwrite")
+                 .option("partitionOverwriteMode", overwrite))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -88,7 +88,7 @@ def refresh_day_partitions(spark: SparkSession, rows: DataFrame, path: str, day_
             old_days = spark.read.parquet(path).filter(in_range).select(day_col).distinct()
             new_days = fresh.select(day_col).distinct()
             stale = [r[0] for r in old_days.join(new_days, day_col, "left_anti").collect()]
-        write_partitioned(fresh, path, "overwrite", [day_col])
+        write_partitioned(fresh, path, "replace_partitions", [day_col])
         empty = fresh.drop(day_col).limit(0)
         for day in stale:
             empty.write.mode("overwrite").parquet(path_join(path, f"{day_col}={day.isoformat()}"))
