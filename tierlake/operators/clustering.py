@@ -82,10 +82,14 @@ def spherical_kmeans(vectors: DataFrame, k: int, seed: int = 7, max_steps: int =
         empty = np.nonzero(counts == 0)[0]
         for c, v in zip(empty, worst):
             sums[c] = v
+        for c in empty[len(worst):]:
+            sums[c] = cents[c]  # reseeded in a later step
         new = sums / np.linalg.norm(sums, axis=1, keepdims=True)
         shift = float(np.max(np.abs(new - cents)))
         cents = new
         if shift <= tol and not empty.size:
             break
+    else:
+        raise RuntimeError(f"k-means has no fixed point after {max_steps} steps; allow more steps or fewer clusters")
     _, counts, _ = _step(data, cents)
     return cents, counts

@@ -46,11 +46,21 @@ def rolling_features(df: DataFrame, keys: Sequence[str], ts: str, value: str,
                 .unionByName(base.withColumn("_bucket", F.col("_bucket") + 1)
                                  .withColumn("_target", F.lit(False))))
     out = rows
+    by_time = Window.partitionBy(*keys, "_bucket").orderBy("_us")
+
+    def before(span_us: int) -> tuple:
+        """Count and sum of all rows more than ``span_us`` before the current one."""
+        w = by_time.rangeBetween(Window.unboundedPreceding, -span_us - 1)
+        return F.count(value).over(w), F.coalesce(F.sum(value).over(w), F.lit(0))
+
+    # Each span is the difference of two running totals, so the work grows with
+    # the rows and not with the rows in a span.
+    out = out.withColumns(dict(zip(("_n", "_sum"), before(0))))
     for suffix, seconds in spans.items():
-        w = (Window.partitionBy(*keys, "_bucket").orderBy("_us")
-                   .rangeBetween(-seconds * 1_000_000, -1))
-        out = (out.withColumn(f"n_{suffix}", F.count(F.col(value)).over(w))
-                  .withColumn(f"avg_{suffix}", F.avg(F.col(value)).over(w)))
+        n, total = before(seconds * 1_000_000)
+        out = (out.withColumns({f"n_{suffix}": F.col("_n") - n, "_rest": F.col("_sum") - total})
+                  .withColumn(f"avg_{suffix}", F.when(F.col(f"n_{suffix}") > 0, F.col("_rest") / F.col(f"n_{suffix}"))))
+    out = out.drop("_n", "_sum", "_rest")
     return out.filter(F.col("_target")).drop("_us", "_bucket", "_target")
 
 
