@@ -8,8 +8,9 @@ probability.  The survivors are compared on their full sets.
 
 Every band bucket is first settled against one leader, which links large groups
 of copies with one comparison per member.  Only buckets that still hold several
-groups go on: their members meet in blocks, and pairs that are linked already are
-skipped.  Work therefore follows the number of documents, not of pairs.
+groups go on: their members meet in blocks, which compare the full sets on the
+spot and return only links that join two groups.  What moves between tasks
+therefore follows the number of documents, not of pairs.
 """
 
 from __future__ import annotations
@@ -125,22 +126,41 @@ def test_pairs(frames: Iterator[pd.DataFrame], similarity: float, miss: float) -
         yield frame.loc[keep, ["a", "b"]]
 
 
-def test_block(key: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> pd.DataFrame:
-    """Candidates between two blocks of a bucket that no link connects yet.
+def similar(own: np.ndarray, others: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which of several sorted sets have at least ``similarity`` to one set; none is empty."""
+    if not others:
+        return np.zeros(0, bool)
+    sizes, members = np.array([len(x) for x in others]), np.concatenate(others)
+    known = own[np.minimum(np.searchsorted(own, members), len(own) - 1)] == members
+    common = np.add.reduceat(known.astype(np.int64), np.cumsum(sizes) - sizes)
+    return common >= similarity * (len(own) + sizes - common) - 1e-9
+
+
+def link_block(key: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> pd.DataFrame:
+    """Links between two blocks of a bucket that join groups still apart.
 
     A pair that shares several buckets is tested in that of its first equal band.
+    Groups that a link joins count as one from then on, so there are fewer links
+    than rows.
     """
     found = []
     if len(left) and len(right):
         one, other = signatures(left["short"], SHORT), signatures(right["short"], SHORT)
         one_bands, other_bands = (np.frombuffer(b"".join(x["bands"]), np.uint32).reshape(-1, BANDS) for x in (left, right))
         here = np.uint32(int(key[0]) & 0xFFFFFFFF)
-        ids, groups = right["set_key"].to_numpy(), right["group"].to_numpy()
-        for row, bands, name, group in zip(one, one_bands, left["set_key"], left["group"]):
-            apart = np.flatnonzero((groups != group) & (ids != name))
-            apart = apart[bands[(other_bands[apart] == bands).argmax(axis=1)] == here]
-            keep = survivors(np.broadcast_to(row, (len(apart), HASHES)), other[apart], similarity, miss)
-            found += [(min(name, x), max(name, x)) for x in ids[apart[keep]]]
+        names, ids = left["set_key"].to_numpy(), right["set_key"].to_numpy()
+        own, groups = left["group"].to_numpy(copy=True), right["group"].to_numpy(copy=True)
+        sets = [np.frombuffer(x, np.uint64) for x in right["shingles"]]
+        for i, raw in enumerate(left["shingles"]):
+            apart = np.flatnonzero((groups != own[i]) & (ids != names[i]))
+            apart = apart[one_bands[i][(other_bands[apart] == one_bands[i]).argmax(axis=1)] == here]
+            apart = apart[survivors(np.broadcast_to(one[i], (len(apart), HASHES)), other[apart], similarity, miss)]
+            for j in apart[similar(np.frombuffer(raw, np.uint64), [sets[j] for j in apart], similarity)]:
+                joined = groups[j]
+                if joined != own[i]:
+                    found.append((min(names[i], ids[j]), max(names[i], ids[j])))
+                    groups[groups == joined] = own[i]
+                    own[own == joined] = own[i]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -154,15 +174,10 @@ def shorten(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def exact_links(_: tuple, pairs: pd.DataFrame, own: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """The pairs of one class whose full sets are similar enough."""
-    found = []
-    if len(pairs) and len(own):
-        mine = np.frombuffer(own["own"].iloc[0], np.uint64)
-        for a, b, raw in zip(pairs["a"], pairs["b"], pairs["shingles"]):
-            other = np.frombuffer(raw, np.uint64)
-            common = len(np.intersect1d(mine, other, assume_unique=True))
-            if common >= similarity * (len(mine) + len(other) - common) - 1e-9:
-                found.append((a, b))
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    if pairs.empty or own.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    others = [np.frombuffer(x, np.uint64) for x in pairs["shingles"]]
+    return pairs.loc[similar(np.frombuffer(own["own"].iloc[0], np.uint64), others, similarity), ["a", "b"]]
 
 
 def full_sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -171,25 +186,30 @@ def full_sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFra
 
 
 class Verifier:
-    """Confirms candidate pairs of classes on their full shingle sets."""
+    """Full shingle sets of classes, and pairs of classes confirmed on them."""
 
-    def __init__(self, work: Workspace, texts: DataFrame, classes: DataFrame, width: int, similarity: float) -> None:
+    def __init__(self, work: Workspace, texts: DataFrame, classes: DataFrame, width: int, similarity: float, block: int) -> None:
         self.work, self.texts, self.classes = work, texts, classes
-        self.width, self.similarity = width, similarity
+        self.width, self.similarity, self.block = width, similarity, block
+
+    def sets(self, needed: DataFrame) -> DataFrame:
+        """``set_key, shingles`` of the classes in ``needed``, from one text of each."""
+        chosen = self.work.store(self.classes.join(needed.distinct(), "set_key").select("set_key", "text_key"), "chosen-texts")
+        return self.work.store(self.texts.join(chosen, "text_key").groupBy("set_key").agg(F.first("text").alias("text"))
+                               .mapInPandas(partial(full_sets, width=self.width), "set_key long, shingles binary"), "sets")
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Read only the texts that a pair needs, one for each class, and bring
-        every pair's second set to its first."""
-        work = self.work
-        pairs = work.store(pairs.distinct(), "candidate-pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        chosen = work.store(self.classes.join(needed, "set_key").select("set_key", "text_key"), "candidate-texts")
-        sets = work.store(self.texts.join(chosen, "text_key").groupBy("set_key").agg(F.first("text").alias("text"))
-                          .mapInPandas(partial(full_sets, width=self.width), "set_key long, shingles binary"),
-                      "candidate-sets")
-        second = pairs.join(sets.toDF("b", "shingles"), "b")
-        return work.store(second.groupBy("a").cogroup(sets.toDF("a", "own").groupBy("a"))
-                      .applyInPandas(partial(exact_links, similarity=self.similarity), "a long, b long"), "links")
+        """Bring every pair's second set to its first; a class with many pairs is
+        split into parts."""
+        pairs = self.work.store(pairs.distinct(), "candidate-pairs")
+        sets = self.sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))
+        parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / self.block).alias("parts"))
+        second = (pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts")).drop("parts")
+                       .join(sets.toDF("b", "shingles"), "b"))
+        first = (sets.toDF("a", "own").join(parts.toDF("a", "parts"), "a")
+                      .select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "own"))
+        return self.work.store(second.groupBy("a", "part").cogroup(first.groupBy("a", "part"))
+                               .applyInPandas(partial(exact_links, similarity=self.similarity), "a long, b long"), "links")
 
 
 def components(work: Workspace, links: DataFrame) -> DataFrame:
@@ -232,7 +252,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     classes = work.store(described.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("text_key").alias("text_key"), F.min("doc_id").alias("doc_id"),
         F.first("signature").alias("signature")), "classes")
-    verifier = Verifier(work, texts, classes, width, similarity)
+    verifier = Verifier(work, texts, classes, width, similarity, block)
 
     members = classes.select("set_key", "signature").mapInPandas(band_keys, "bucket long, set_key long")
     leaders = members.groupBy("bucket").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).filter("n > 1")
@@ -256,16 +276,17 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
                    .withColumn("right_blocks", F.ceil(F.col("all") / block).cast("int")))
     rest = work.store(rest.select("bucket", "group", "main", "set_key", "left_blocks", "right_blocks", "signature").mapInPandas(
         shorten, "bucket long, group long, main long, set_key long, left_blocks int, right_blocks int, short binary, bands binary"), "unsettled")
+    rest = rest.join(verifier.sets(rest.select("set_key")), "set_key")
     place = lambda count: F.pmod(F.xxhash64("set_key", F.lit(3)), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     outside = (rest.filter("group <> main").withColumn("x", place("left_blocks"))
-                   .select("bucket", "x", every("right_blocks").alias("y"), "set_key", "group", "short", "bands"))
+                   .select("bucket", "x", every("right_blocks").alias("y"), "set_key", "group", "short", "bands", "shingles"))
     anyone = (rest.withColumn("y", place("right_blocks"))
-                  .select("bucket", every("left_blocks").alias("x"), "y", "set_key", "group", "short", "bands"))
+                  .select("bucket", every("left_blocks").alias("x"), "y", "set_key", "group", "short", "bands", "shingles"))
     keys = ["bucket", "x", "y"]
-    more = (outside.groupBy(*keys).cogroup(anyone.groupBy(*keys))
-                   .applyInPandas(partial(test_block, similarity=similarity, miss=miss), "a long, b long"))
-    groups = components(work, links.unionByName(verifier.links(more)))
+    more = (outside.groupBy(*keys).cogroup(anyone.toDF(*anyone.columns).groupBy(*keys))
+                   .applyInPandas(partial(link_block, similarity=similarity, miss=miss), "a long, b long"))
+    groups = components(work, links.unionByName(work.store(more, "more-links")))
 
     named = classes.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
