@@ -158,6 +158,16 @@ def test_chunk_counts(spark, sizes):
         assert got.get(i, 0) == want
 
 
+def test_chunking_splits_a_long_text_once(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(80_000)))], "id int, text string")
+    chunks = chunk_documents(docs, "id", "text")
+    generate = [line for line in chunks._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
+    assert len(generate) == 1 and "_words" in generate[0] and "text" not in generate[0]
+    last = chunks.orderBy(F.desc("chunk_index")).first()
+    assert (last.chunk_index, last.start_word, last.n_words) == (832, 79_872, 128)  # 832 * 96 + 128 words
+    assert last.chunk_text.split()[-1] == "w79999"
+
+
 def test_hashed_embeddings_are_unit_or_null(spark):
     df = spark.createDataFrame([(1, "Good food, GOOD service"), (2, "..."), (3, None)], "id int, text string")
     n, v = hashed_embedding("text")
