@@ -152,12 +152,16 @@ def learn_rules(rows: pd.DataFrame, names: list[str], least_precision: float = 0
 
 
 def labelled_statistics(docs: DataFrame, labels: DataFrame, most_rows: int, text: str, doc_id: str) -> pd.DataFrame:
-    """Statistics of at most ``most_rows`` labelled documents, chosen by hashed id."""
+    """Statistics of at most ``most_rows`` labelled documents, chosen by hashed id.
+
+    The chosen ids, at most ``most_rows`` pairs of numbers, go to every executor, so
+    that the texts stay where they are.
+    """
     chosen = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
                     .select(F.col("doc_id").alias("_labelled"), "quality")
                     .orderBy(F.xxhash64("_labelled"), "quality").limit(most_rows))
     rows = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-                .join(chosen, F.col("_id") == F.col("_labelled"))
+                .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))
                 .select("_id", "quality", text_counts("_text").alias("counts")))
     values = statistics("counts")
     return (rows.select("_id", (F.col("quality") == 0).alias("bad"), *[v.alias(k) for k, v in values.items()])
