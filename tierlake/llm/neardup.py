@@ -234,7 +234,7 @@ def components(work: Workspace, links: DataFrame) -> DataFrame:
             return state
 
 
-def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-3,
+def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-6,
                      text: str = "text", doc_id: str = "doc_id", block: int = 512) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``similarity`` or more.
 
@@ -242,6 +242,9 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     ``component_id``, the smallest id that links reach.  Documents without words
     link with nothing, not even each other.  Rows without an id take part like
     others; a group of only such rows has no component id.
+
+    ``miss`` holds for each batch of hashes.  Over all batches, 1e-6 loses fewer than
+    one in 100,000 pairs right at the limit, about as few as the bands do.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"))
