@@ -151,6 +151,9 @@ def test_articles_are_extracted(spark, root):
     made = [("<html><body><div class='menu'><a href=x>Home</a> <a href=y>News</a></div><article><h1>A &amp; B</h1>"
              "<p>First  part<br>goes <b>o</b>n.<p>Second part.<section class='comments'><p>Nice!</p></section>"
              "</article><footer>&copy; us</footer><script>var a='<p>no</p>'</script></body></html>", "A & B First part goes on. Second part."),
+            ("<html><head><meta charset=utf-8><title>T</title><style>p {}</style><body><article><p>No end of head.</article></html>",
+             "No end of head."),
+            ("<head><title>T</title><main><p>No body either.</main>", "No body either."),
             (None, ""), ("", ""), ("<p", ""), ("<article><p>" + "long text. " * 20_000, ("long text. " * 20_000).strip())]
     rows = pages.select(F.col("page_id").cast("long"), "url", "html").unionByName(spark.createDataFrame(
         [(-1 - i, None, h) for i, (h, _) in enumerate(made)], "page_id long, url string, html string"))

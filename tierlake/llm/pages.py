@@ -27,6 +27,8 @@ TOKEN = re.compile(r"[a-z]+")
 # Elements whose content is never text of the page, and elements without an end.
 SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea",
           "select", "button", "canvas"}
+# What a head element can hold; anything else ends it, as its end tag may be left out.
+METADATA = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 RAW = {"script", "style", "textarea", "title", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div",
@@ -58,6 +60,8 @@ class Page:
         silent, in_link, at = 0, 0, 0
 
         def say(text: str) -> None:
+            if stack[-1][0] == "head" and text.strip():
+                end_head()
             if text and not silent:
                 self.pieces.append((stack[-1][1], text))
                 if in_link:
@@ -72,6 +76,9 @@ class Page:
                 if tag in BLOCKS:
                     say(" ")
 
+        def end_head() -> None:
+            close(next((depth for depth, (tag, _) in enumerate(stack) if tag == "head"), len(stack)))
+
         while match := MARKUP.search(source, at):
             say(html.unescape(source[at:match.start()]))
             at = match.end()
@@ -84,6 +91,8 @@ class Page:
                         close(depth)
                         break
                 continue
+            if tag == "body" or stack[-1][0] == "head" and tag not in METADATA:
+                end_head()
             if tag in BLOCKS:
                 ended = ENDS.get(tag, {"p"})
                 for depth in range(len(stack) - 1, 0, -1):
