@@ -20,13 +20,23 @@ from tierlake.sources.lake import path_exists
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 BASE_KINDS = ("assign", "access", "hex")
+# A private key: its start line and, if key material follows, all up to its end line.
+# Without an end line these are its long lines and a shorter last one.  Quotes, marks
+# and written-out line ends may stand between lines, and headers before the first.
+BETWEEN = r"(?:\\++[nrt]?+|[^A-Za-z0-9+/=\\-])"
+HEADERS = rf"(?:{BETWEEN}|[A-Za-z][A-Za-z0-9-]*+:\x20?[^\s\\]*+)*+"
+TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+LAST_LINE = rf"""{BETWEEN}++(?:(?:[A-Za-z0-9+/]{{4}}){{0,7}}[A-Za-z0-9+/]{{2}}[A-Za-z0-9+/=]{{2}}(?=[\r\n\\"']|\z)|[A-Za-z0-9+/=]++\z)"""
+KEY_LINES = rf"{HEADERS}[A-Za-z0-9+/=]++(?:{BETWEEN}++[A-Za-z0-9+/=]{{32,}}+)*+(?:{LAST_LINE})?"
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+               rf"(?:(?={HEADERS}[A-Za-z0-9+/]{{16}})(?:{TO_END}|{KEY_LINES}))?")
 RULES = (
     Rule("assign", ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGN, 1)) >= 8, ":="),
     Rule("access", r"AKIA[A-Z0-9]{12,}", signs="A"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    # Signed web tokens and the start lines of private keys.
+    # Signed web tokens and private keys.
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", signs="."),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", signs="-"),
+    Rule("private_key", PRIVATE_KEY, signs="-", version=2),
 )
 MASK = "REDACTED"
 
@@ -90,11 +100,11 @@ def mask_secrets(docs: DataFrame, ledger: Ledger, text: str = "text") -> DataFra
 
     Only documents whose blob has findings are rewritten, rule by rule.  The mask
     is made of characters that a longer secret around it may hold, so that such
-    a secret still matches.
+    a secret still matches; private keys come first, as a mask would break their lines.
     """
     blobs = secret_summary(docs, ledger).select("blob", F.lit(True).alias("found"))
     rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), blob_id(text).alias("blob"))
                 .join(blobs, "blob", "left").withColumn("clean", F.col(f"doc.{text}")))
-    for rule in sorted(RULES, key=lambda r: r.kind == "assign"):
+    for rule in sorted(RULES, key=lambda r: (r.kind != "private_key", r.kind == "assign")):
         rows = rows.withColumn("clean", F.when(F.col("found"), masked(F.col("clean"), rule)).otherwise(F.col("clean")))
     return rows.select(F.col("doc").withField(text, F.col("clean")).alias("doc")).select("doc.*")
