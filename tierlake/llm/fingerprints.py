@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierlake.llm.common import stored
 
 WHOLE_LANES = 8  # modulo 2**32, from whole paragraphs
-PAIR_LANES = 62  # modulo 2**16, from pairs of words
+PAIR_LANES = 62  # modulo 2**32, from pairs of words
 EVEN = 0x80000001  # the two bits that one masked hash gives
 
 
@@ -42,14 +42,14 @@ def pair_sums(texts: DataFrame, keys: list[str]) -> DataFrame:
     lanes = [side for i in range(31) for side in (F.col(f"b{i}").bitwiseAND(F.lit(0x7FFFFFFF)),
                                                   F.shiftright(f"b{i}", 31))]
     return (pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *both)
-                 .select(*keys, F.array(*[(2 * lane - F.col("n")).bitwiseAND(F.lit(0xFFFF)).cast("int")
+                 .select(*keys, F.array(*[(2 * lane - F.col("n")).bitwiseAND(F.lit(0xFFFFFFFF))
                                           for lane in lanes]).alias("pairs")))
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, whole, pairs``: the two groups of lanes of each text; texts without
     a pair of words have zeros there."""
-    none = F.array_repeat(F.lit(0), PAIR_LANES)
+    none = F.array_repeat(F.lit(0).cast("long"), PAIR_LANES)
     return (texts.select(*keys, paragraph_sums(F.col("text")).alias("whole"))
                  .join(pair_sums(texts, keys), keys, "left")
                  .withColumn("pairs", F.coalesce("pairs", none)))
@@ -58,13 +58,13 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
 def as_text(whole: Column, pairs: Column) -> Column:
     """The fingerprint as hexadecimal digits."""
     return F.concat(F.array_join(F.transform(whole, lambda x: F.lpad(F.hex(x), 8, "0")), ""),
-                    F.array_join(F.transform(pairs, lambda x: F.lpad(F.hex(x), 4, "0")), ""))
+                    F.array_join(F.transform(pairs, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def likeness(whole: Column, pairs: Column, other_whole: Column, other_pairs: Column) -> Column:
     """Estimated share of word pairs that two documents have in common, 0 to 1:
     twice their product over the sum of their squares."""
-    signed = lambda x: F.when(x >= 0x8000, x - 0x10000).otherwise(x).cast("double")
+    signed = lambda x: F.when(x >= 0x80000000, x - 0x100000000).otherwise(x).cast("double")
     add = lambda total, x: total + x
     product = F.aggregate(F.zip_with(pairs, other_pairs, lambda a, b: signed(a) * signed(b)), F.lit(0.0), add)
     squares = F.aggregate(F.zip_with(pairs, other_pairs, lambda a, b: signed(a) * signed(a) + signed(b) * signed(b)),
