@@ -67,6 +67,20 @@ def test_consolidation_over_batches_and_restart(spark, root, topic_dir):
     assert published.count() == got.count()
 
 
+def test_late_retries_are_published_once(spark, root):
+    src = tempfile.mkdtemp(prefix="retries-")
+    first = Tables(spark, root).feed_messages.orderBy("timestamp", "partition", "offset").limit(50).persist()
+    retries = (first.withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 5 DAYS"))
+                    .withColumn("offset", F.col("offset") + 10_000_000))
+    lake, ck = fresh()
+    for i, part in enumerate([first, retries]):
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        messages = topic_read(spark, os.path.join(src, "part*"), file_glob="*.parquet", max_files_per_trigger=1)
+        S.start_consolidation(spark, messages, Tables(spark, root).businesses, lake, ck)
+    published = S.read_consolidated_topic(spark, lake).count()
+    assert published == S.read_silver_events(spark, lake).count() > 0
+
+
 def test_windows_and_sessions_over_batches(spark, root, topic_dir):
     con = duck(root)
     lake, ck = fresh()
