@@ -132,6 +132,15 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert pack(token_pieces(frame(spark, rows).limit(0), vocabulary("byte_bpe_50k.json"))).count() == 0
 
 
+def test_parts_exchange_pieces_while_it_helps(spark):
+    """Three pieces hardly fill a sequence here, so many exchanges are needed."""
+    lengths = np.random.default_rng(1).integers(250, 420, 600)
+    pieces = spark.createDataFrame([(int(n),) for n in lengths], "length long").coalesce(1)
+    found = pack(pieces, part_size=20).toPandas()
+    assert sorted(found.length) == sorted(lengths) and found.groupby("sequence_id").length.sum().max() <= 1024
+    assert found.sequence_id.nunique() <= 220
+
+
 def test_token_files_give_back_every_id(spark, tmp_path):
     rows = [(i, t, "s") for i, t in enumerate(TRICKY)] + [(99, "long words " * 40_000, "s"), (None, None, None)]
     index = write_token_files(frame(spark, rows), vocabulary("word_bpe_49k.json"), folder=str(tmp_path)).cache()

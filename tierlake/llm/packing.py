@@ -4,11 +4,12 @@ Pieces are packed best-fit decreasing in many small parts at once.  A lower
 bound from dual feasible functions certifies how many sequences a part needs at
 least.  Parts that need more give up their unfilled sequences, and every part
 gives up its emptiest one; the pieces so freed are dealt out anew and packed
-again, until one part holds them all.
+again, until one part holds them all or no fewer are left than before.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -98,25 +99,26 @@ def pack_part(frame: pd.DataFrame, capacity: int, turn: int, last: bool) -> pd.D
     order = np.argsort(bins, kind="stable")
     frame, bins, lengths = frame.iloc[order], bins[order], lengths[order]
     before = np.cumsum(lengths) - lengths
-    number = (turn << 58) + (int(frame["part"].iloc[0]) << 24) + bins
+    number = (turn << 48) + (int(frame["part"].iloc[0]) << 24) + bins
     return frame.drop(columns="part").assign(
         sequence_id=number, offset=before - before[np.searchsorted(bins, bins)], done=done[bins])
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, part_size: int = 1000, most_rounds: int = 6) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, part_size: int = 1000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` up to
     ``capacity``.  Offsets have no gaps; sequence ids are unique, not dense.
 
-    An empty table gives an empty result.  After ``most_rounds`` exchanges the
-    parts keep what they have, which is a valid packing.
+    An empty table gives an empty result.  Parts exchange pieces while fewer and
+    fewer wait; once that stops, they keep what they have, a valid packing.
     """
     columns = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     schema = f"{columns}, row_no long, sequence_id long, offset long, done boolean"
     waiting, packed = stored(pieces.withColumn("row_no", F.monotonically_increasing_id()), "pieces"), []
-    for turn in range(most_rounds):
+    before = math.inf
+    for turn in itertools.count():
         count = waiting.count()
         parts = math.ceil(count / max(part_size, cells_for(count))) or 1
-        last = parts == 1 or turn == most_rounds - 1
+        last, before = parts == 1 or count >= before, count
         dealt = waiting.withColumn("part", F.pmod(F.xxhash64("row_no", F.lit(turn)), F.lit(parts)))
         result = stored(dealt.groupBy("part").applyInPandas(
             partial(pack_part, capacity=capacity, turn=turn, last=last), schema), "packed")
