@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +48,13 @@ class Workspace:
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in order, in the file system that owns it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(status.getPath()) for status in found or [])
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     trimmed = F.btrim(text, F.lit(SEPARATORS))
@@ -76,3 +86,39 @@ def running_offsets(df: DataFrame, within: list[str], cell: str, order: list[Col
                 .join(base, keys)
                 .withColumn(offset, F.col("_base") + F.col("_run"))
                 .drop("_amount", "_run", "_base"))
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join every row to its group's one row in ``groups``.
+
+    ``size`` is at most the number of rows a group has here.  Groups with more than a
+    thousandth of all rows number fewer than a thousand; they are broadcast, so their
+    rows stay where they are.  The rest meet by key.
+    """
+    large = F.broadcast(groups.filter(F.col(size) * 1000 > rows.count()))
+    rest = rows.join(large.select(key), key, "left_anti").join(groups, key)
+    return rows.join(large, key).unionByName(rest)
+
+
+def hash_runs(frames: Iterator[pd.DataFrame], separator: str) -> Iterator[pd.DataFrame]:
+    key, digest = None, None
+    for frame in frames:
+        done = []
+        for own, value in zip(frame["key"], frame["value"]):
+            if own != key:
+                if digest:
+                    done.append((key, digest.hexdigest()))
+                key, digest = own, hashlib.sha256()
+            else:
+                digest.update(separator.encode())
+            digest.update(value.encode("utf-8", "surrogatepass"))
+        yield pd.DataFrame(done, columns=["key", "sha256"])
+    if digest:
+        yield pd.DataFrame([(key, digest.hexdigest())], columns=["key", "sha256"])
+
+
+def joined_sha256(rows: DataFrame, order: str) -> DataFrame:
+    """``key, sha256``: for each ``key``, the hash of its ``value`` strings in ``order``,
+    joined by commas.  Values stream through the hash, so a key may have any number."""
+    ordered = rows.repartition("key").sortWithinPartitions("key", order).select("key", "value")
+    return ordered.mapInPandas(lambda frames: hash_runs(frames, ","), "key string, sha256 string")

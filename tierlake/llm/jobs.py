@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import stored, word_count
+from tierlake.llm.exactdedup import TextIndex, exact_duplicates
 from tierlake.llm.fingerprints import edited_with_next
 from tierlake.llm.mixing import by_position, plan_mix
 from tierlake.llm.neardup import duplicate_groups
@@ -87,3 +88,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return main_text(table(spark, root, "pages"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group of equal texts of every document, and which row of it stays."""
+    return exact_duplicates(table(spark, root, "documents"), TextIndex(spark, scratch_path(spark, "text-index")))
