@@ -8,15 +8,15 @@ probability.  The survivors are compared on their full sets.
 
 Every band bucket is first settled against one leader, which links large groups
 of copies with one comparison per member.  Only buckets that still hold several
-groups go on: their members meet in blocks, which compare the full sets on the
-spot and return only links that join two groups.  What moves between tasks
-therefore follows the number of documents, not of pairs.
+groups go on: their members meet in blocks, first by signature alone.  Members with a
+likely partner in another group meet again with their full sets, and only links that
+join two groups are returned.  What moves between tasks is a few hundred bytes for
+each member of such a bucket, and full sets only for likely partners.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -24,13 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import Workspace, stored
+from tierlake.llm.common import Workspace, stored, with_group
 from tierlake.llm.wordhash import mixed, window_hashes, word_hashes
 
 BANDS, ROWS = 40, 6
 HASHES = BANDS * ROWS
 BATCH = 24  # hashes compared at a time
-SHORT = np.uint8  # survivors of blocks are compared on one byte of each hash
+SHORT = np.uint8  # the part of each hash that is kept for comparisons
 _factors = np.random.default_rng(7).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -57,27 +57,31 @@ def set_key(hashes: np.ndarray) -> int:
 
 
 def describe(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """Each text's set in brief: its size and name, the buckets of its signature's bands,
+    and the signature in short."""
     for frame in frames:
         sets = [shingles(t, width) for t in frame["text"]]
+        full = [signature(s) if len(s) else None for s in sets]
         yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_key": frame["text_key"],
                             "n_shingles": [len(s) for s in sets], "set_key": [set_key(s) for s in sets],
-                            "signature": [signature(s).tobytes() if len(s) else None for s in sets]})
+                            "bands": [None if x is None else buckets_of(x).tobytes() for x in full],
+                            "short": [None if x is None else x.astype(SHORT).tobytes() for x in full]})
 
 
-def bands_of(hashes: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each signature."""
-    parts = hashes.reshape(len(hashes), BANDS, ROWS)
-    keys = np.zeros((len(hashes), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+def buckets_of(hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of a signature."""
+    parts = hashes.reshape(BANDS, ROWS)
+    keys = np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
-        keys = mixed(keys + parts[:, :, i])
+        keys = mixed(keys + parts[:, i])
     return keys
 
 
 def band_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each class and band: the band's key as its bucket."""
     for frame in frames:
-        keys = bands_of(signatures(frame["signature"], np.uint32))
-        yield pd.DataFrame({"bucket": keys.view(np.int64).ravel(), "set_key": np.repeat(frame["set_key"], BANDS)})
+        yield pd.DataFrame({"bucket": np.frombuffer(b"".join(frame["bands"]), np.int64),
+                            "set_key": np.repeat(frame["set_key"].to_numpy(), BANDS)})
 
 
 @lru_cache(maxsize=8)
@@ -115,14 +119,13 @@ def survivors(left: np.ndarray, right: np.ndarray, similarity: float, miss: floa
     return keep
 
 
-def signatures(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind).reshape(len(column), HASHES)
+def signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), SHORT).reshape(len(column), HASHES)
 
 
 def test_pairs(frames: Iterator[pd.DataFrame], similarity: float, miss: float) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        keep = survivors(signatures(frame["left_signature"], np.uint32),
-                         signatures(frame["right_signature"], np.uint32), similarity, miss)
+        keep = survivors(signatures(frame["left_short"]), signatures(frame["right_short"]), similarity, miss)
         yield frame.loc[keep, ["a", "b"]]
 
 
@@ -136,42 +139,54 @@ def similar(own: np.ndarray, others: list[np.ndarray], similarity: float) -> np.
     return common >= similarity * (len(own) + sizes - common) - 1e-9
 
 
+def partners(key: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of one block of a bucket, the likely partners in another block that
+    lie in another group.
+
+    A pair that shares several buckets is tested in that of its first equal band.
+    """
+    if left.empty or right.empty:
+        return
+    one, other = signatures(left["short"]), signatures(right["short"])
+    one_bands, other_bands = (np.frombuffer(b"".join(x["bands"]), np.int64).reshape(-1, BANDS) for x in (left, right))
+    own, groups = left["group"].to_numpy(), right["group"].to_numpy()
+    for i in range(len(left)):
+        apart = np.flatnonzero(groups != own[i])
+        apart = apart[survivors(np.broadcast_to(one[i], (len(apart), HASHES)), other[apart], similarity, miss)]
+        apart = apart[one_bands[i][(other_bands[apart] == one_bands[i]).argmax(axis=1)] == key[0]]
+        if len(apart):
+            yield i, apart
+
+
+def likely_block(key: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> pd.DataFrame:
+    """Members of two blocks that have a likely partner in the other."""
+    found = {}
+    for i, others in partners(key, left, right, similarity, miss):
+        found |= dict.fromkeys([left["set_key"].iat[i], *right["set_key"].to_numpy()[others]])
+    return pd.DataFrame({"bucket": key[0], "set_key": list(found)}, dtype="int64")
+
+
 def link_block(key: tuple, left: pd.DataFrame, right: pd.DataFrame, similarity: float, miss: float) -> pd.DataFrame:
     """Links between two blocks of a bucket that join groups still apart.
 
-    A pair that shares several buckets is tested in that of its first equal band.
     Groups that a link joins count as one from then on, so there are fewer links
     than rows.
     """
     found = []
-    if len(left) and len(right):
-        one, other = signatures(left["short"], SHORT), signatures(right["short"], SHORT)
-        one_bands, other_bands = (np.frombuffer(b"".join(x["bands"]), np.uint32).reshape(-1, BANDS) for x in (left, right))
-        here = np.uint32(int(key[0]) & 0xFFFFFFFF)
-        names, ids = left["set_key"].to_numpy(), right["set_key"].to_numpy()
-        own, groups = left["group"].to_numpy(copy=True), right["group"].to_numpy(copy=True)
-        sets = [np.frombuffer(x, np.uint64) for x in right["shingles"]]
-        for i, raw in enumerate(left["shingles"]):
-            apart = np.flatnonzero((groups != own[i]) & (ids != names[i]))
-            apart = apart[one_bands[i][(other_bands[apart] == one_bands[i]).argmax(axis=1)] == here]
-            apart = apart[survivors(np.broadcast_to(one[i], (len(apart), HASHES)), other[apart], similarity, miss)]
-            for j in apart[similar(np.frombuffer(raw, np.uint64), [sets[j] for j in apart], similarity)]:
-                joined = groups[j]
-                if joined != own[i]:
-                    found.append((min(names[i], ids[j]), max(names[i], ids[j])))
-                    groups[groups == joined] = own[i]
-                    own[own == joined] = own[i]
+    names, ids = left["set_key"].to_numpy(), right["set_key"].to_numpy()
+    own, groups = left["group"].to_numpy(copy=True), right["group"].to_numpy(copy=True)
+    sets = [np.frombuffer(x, np.uint64) for x in right["shingles"]]
+    for i, apart in partners(key, left, right, similarity, miss):
+        apart = apart[groups[apart] != own[i]]
+        for j in apart[similar(np.frombuffer(left["shingles"].iat[i], np.uint64), [sets[j] for j in apart], similarity)]:
+            joined = groups[j]
+            if joined != own[i]:
+                found.append((min(names[i], ids[j]), max(names[i], ids[j])))
+                groups[groups == joined] = own[i]
+                own[own == joined] = own[i]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def shorten(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace signatures by one byte of each hash and half of each band's key."""
-    for frame in frames:
-        full = signatures(frame["signature"], np.uint32)
-        yield frame.drop(columns="signature").assign(
-            short=[s.tobytes() for s in full.astype(SHORT)], bands=[b.tobytes() for b in bands_of(full).astype(np.uint32)])
-
-
 def exact_links(_: tuple, pairs: pd.DataFrame, own: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """The pairs of one class whose full sets are similar enough."""
     if pairs.empty or own.empty:
@@ -193,9 +208,12 @@ class Verifier:
         self.width, self.similarity, self.block = width, similarity, block
 
     def sets(self, needed: DataFrame) -> DataFrame:
-        """``set_key, shingles`` of the classes in ``needed``, from one text of each."""
-        chosen = self.work.store(self.classes.join(needed.distinct(), "set_key").select("set_key", "text_key"), "chosen-texts")
-        return self.work.store(self.texts.join(chosen, "text_key").groupBy("set_key").agg(F.first("text").alias("text"))
+        """``set_key, shingles`` of the classes in ``needed``, from one text of each.
+
+        A class names one of its rows by id and text, so its copies stay where they are."""
+        chosen = self.work.store(self.classes.join(needed.distinct(), "set_key").select("set_key", "text_key", "doc_id"), "chosen-texts")
+        same = (self.texts["text_key"] == chosen["text_key"]) & self.texts["doc_id"].eqNullSafe(chosen["doc_id"])
+        return self.work.store(self.texts.join(chosen, same).groupBy("set_key").agg(F.first("text").alias("text"))
                                .mapInPandas(partial(full_sets, width=self.width), "set_key long, shingles binary"), "sets")
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -220,18 +238,19 @@ def components(work: Workspace, links: DataFrame) -> DataFrame:
     """
     edges = work.store(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
                         .distinct(), "edges")
-    state = work.store(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("group"))
+    state = work.store(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("group"), F.count("*").alias("links"))
                         .withColumnRenamed("a", "set_key"), "groups")
     while True:
-        near = (edges.join(state, edges["b"] == state["set_key"]).groupBy("a").agg(F.min("group").alias("near")))
-        closer = (state.join(near, state["set_key"] == near["a"])
-                       .select("set_key", F.col("group").alias("old"), F.least("group", "near").alias("step")))
-        jump = state.select(F.col("set_key").alias("step"), F.col("group").alias("far"))
-        new = work.store(closer.join(jump, "step", "left").select(
-            "set_key", "old", F.least("step", F.coalesce("far", "step")).alias("group")), "groups")
-        state = new.select("set_key", "group")
+        near = with_group(edges, state.withColumnRenamed("set_key", "b"), "b", "links").groupBy("a").agg(F.min("group").alias("near"))
+        closer = work.store(state.join(near, state["set_key"] == near["a"]).select(
+            "set_key", "links", F.col("group").alias("old"), F.least("group", "near").alias("step")), "closer")
+        jump = (closer.groupBy("step").agg(F.count("*").alias("members"))
+                      .join(state.select(F.col("set_key").alias("step"), F.col("group").alias("far")), "step"))
+        new = work.store(with_group(closer, jump, "step", "members").select(
+            "set_key", "links", "old", F.least("step", "far").alias("group")), "groups")
+        state = new.drop("old")
         if new.filter("old <> group").isEmpty():
-            return state
+            return state.drop("links")
 
 
 def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-6,
@@ -251,18 +270,19 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     work = Workspace(docs.sparkSession, "near-duplicates")
     described = work.store(texts.mapInPandas(
         partial(describe, width=width),
-        "doc_id long, text_key long, n_shingles long, set_key long, signature binary"), "signatures")
+        "doc_id long, text_key long, n_shingles long, set_key long, bands binary, short binary"), "signatures")
+    row = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))).alias("row")
     classes = work.store(described.filter("n_shingles > 0").groupBy("set_key").agg(
-        F.min("text_key").alias("text_key"), F.min("doc_id").alias("doc_id"),
-        F.first("signature").alias("signature")), "classes")
+        row, F.min("text_key").alias("any"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("short").alias("short"))
+        .select("set_key", F.coalesce("row.text_key", "any").alias("text_key"), "row.doc_id", "copies", "bands", "short"), "classes")
     verifier = Verifier(work, texts, classes, width, similarity, block)
 
-    members = classes.select("set_key", "signature").mapInPandas(band_keys, "bucket long, set_key long")
+    members = classes.select("set_key", "bands").mapInPandas(band_keys, "bucket long, set_key long")
     leaders = members.groupBy("bucket").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     shared = work.store(members.join(leaders, "bucket").select("bucket", "leader", "set_key"), "buckets")
-    sign = classes.select("set_key", "signature")
+    sign = classes.select("set_key", "short")
     to_leader = shared.filter("leader <> set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b")).distinct()
-    tested = (to_leader.join(sign.toDF("a", "left_signature"), "a").join(sign.toDF("b", "right_signature"), "b")
+    tested = (to_leader.join(sign.toDF("a", "left_short"), "a").join(sign.toDF("b", "right_short"), "b")
                        .mapInPandas(partial(test_pairs, similarity=similarity, miss=miss), "a long, b long"))
     links = verifier.links(tested)
     groups = components(work, links)
@@ -274,29 +294,33 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     mixed_up = (sizes.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
                                             F.count("*").alias("groups"), F.sum("n").alias("all"), F.max("n").alias("most"))
                      .filter("groups > 1"))
-    rest = (grouped.join(mixed_up, "bucket").join(sign, "set_key")
-                   .withColumn("left_blocks", F.ceil((F.col("all") - F.col("most")) / block).cast("int"))
-                   .withColumn("right_blocks", F.ceil(F.col("all") / block).cast("int")))
-    rest = work.store(rest.select("bucket", "group", "main", "set_key", "left_blocks", "right_blocks", "signature").mapInPandas(
-        shorten, "bucket long, group long, main long, set_key long, left_blocks int, right_blocks int, short binary, bands binary"), "unsettled")
-    rest = rest.join(verifier.sets(rest.select("set_key")), "set_key")
-    place = lambda count: F.pmod(F.xxhash64("set_key", F.lit(3)), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    outside = (rest.filter("group <> main").withColumn("x", place("left_blocks"))
-                   .select("bucket", "x", every("right_blocks").alias("y"), "set_key", "group", "short", "bands", "shingles"))
-    anyone = (rest.withColumn("y", place("right_blocks"))
-                  .select("bucket", every("left_blocks").alias("x"), "y", "set_key", "group", "short", "bands", "shingles"))
-    keys = ["bucket", "x", "y"]
-    more = (outside.groupBy(*keys).cogroup(anyone.toDF(*anyone.columns).groupBy(*keys))
-                   .applyInPandas(partial(link_block, similarity=similarity, miss=miss), "a long, b long"))
+    rest = work.store(grouped.join(mixed_up, "bucket").join(classes.select("set_key", "bands", "short"), "set_key").select(
+        "bucket", "set_key", "group", "main", "bands", "short",
+        F.ceil((F.col("all") - F.col("most")) / block).cast("int").alias("left_blocks"),
+        F.ceil(F.col("all") / block).cast("int").alias("right_blocks")), "unsettled")
+
+    def meet(rows: DataFrame, test: Callable, schema: str) -> DataFrame:
+        place = lambda count: F.pmod(F.xxhash64("set_key", F.lit(3)), F.col(count)).cast("int")
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        columns = [c for c in rows.columns if c not in ("bucket", "main", "left_blocks", "right_blocks")]
+        outside = rows.filter("group <> main").select("bucket", place("left_blocks").alias("x"), every("right_blocks").alias("y"), *columns)
+        anyone = rows.select("bucket", every("left_blocks").alias("x"), place("right_blocks").alias("y"), *columns)
+        keys = ["bucket", "x", "y"]
+        return (outside.groupBy(*keys).cogroup(anyone.toDF(*anyone.columns).groupBy(*keys))
+                       .applyInPandas(partial(test, similarity=similarity, miss=miss), schema))
+
+    likely = work.store(meet(rest, likely_block, "bucket long, set_key long").distinct(), "likely")
+    close = rest.join(likely, ["bucket", "set_key"]).join(verifier.sets(likely.select("set_key")), "set_key")
+    more = meet(work.store(close, "close"), link_block, "a long, b long")
     groups = components(work, links.unionByName(work.store(more, "more-links")))
 
-    named = classes.select("set_key", "doc_id").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
-    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = work.store(named.join(smallest, "group").select("set_key", "component_id"), "components")
-    result = described.join(found, "set_key", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    result = stored(result.select("doc_id", "text_key", "n_shingles", component.alias("component_id")), "duplicate-groups")
+    named = classes.select("set_key", "doc_id", "copies").join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
+    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+    found = work.store(with_group(work.store(named, "named"), smallest, "group", "members").select("set_key", "copies", "component_id"), "components")
+    columns = ["doc_id", "text_key", "n_shingles", "component_id"]
+    wordless = described.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    result = stored(with_group(described.filter("n_shingles > 0"), found, "set_key", "copies").select(*columns)
+                    .unionByName(wordless.select(*columns)), "duplicate-groups")
     work.remove()
     return result
 
