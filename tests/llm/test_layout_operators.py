@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import word_count
-from tierlake.llm.mixing import FADING, RISING, in_training_order, plan_mix
+from tierlake.llm.mixing import FADING, RISING, in_training_order, mixed_corpus, plan_mix
 from tierlake.llm.packing import best_fit, least_bins, pack, token_pieces
 from tierlake.llm.pages import main_text
 from tierlake.llm.sharding import shard_by_size
@@ -74,6 +74,10 @@ def test_training_order_repeats_and_cuts_texts(spark):
     assert mixed.columns == docs.columns
     words = [w for r in mixed.collect() for w in r["text"].split()]
     assert len(words) == sum(taken.values()) and taken[4] == 0
+    docs = docs.unionByName(docs.limit(2))
+    uses = mixed_corpus(docs).select("doc_id", "text").collect()
+    taken = sum(r["taken"] for r in plan_mix(docs, word_count(F.col("text"))).collect())
+    assert mixed_corpus(docs).columns == docs.columns and sum(len(r["text"].split()) for r in uses) == taken
     assert in_training_order(plan_mix(docs.limit(0), word_count(F.col("text")))).count() == 0
 
 

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import stored
-
 WHOLE_LANES = 8  # modulo 2**32, from whole paragraphs
 PAIR_LANES = 62  # modulo 2**32, from pairs of words
 EVEN = 0x80000001  # the two bits that one masked hash gives
@@ -22,15 +20,15 @@ EVEN = 0x80000001  # the two bits that one masked hash gives
 
 def paragraph_sums(text: Column) -> Column:
     """The whole-paragraph lanes: sums of seeded hashes modulo 2**32."""
-    lines = F.filter(F.split(text, "\n"), lambda p: p.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p.rlike(r"[^\x20\x09-\x0D]"))
     start = F.array(*[F.lit(0).cast("long")] * WHOLE_LANES)
     return F.aggregate(lines, start, lambda sums, p: F.array(*[
         (sums[i] + F.xxhash64(p, F.lit(i)).bitwiseAND(F.lit(0xFFFFFFFF))).bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(WHOLE_LANES)]))
 
 
 def pair_sums(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the signed pair lanes: for each lane, the pairs whose hash has the
-    lane's bit set, twice, less all pairs."""
+    """``keys`` and ``pairs``, the signed pair lanes: for each lane, the pairs whose hash
+    has the lane's bit set, twice, less all pairs.  Texts without a pair are left out."""
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+|\n"), F.lit(0))
     pairs = (texts.withColumn("words", words).select(*keys, F.explode(F.zip_with(
                       "words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
@@ -46,6 +44,20 @@ def pair_sums(texts: DataFrame, keys: list[str]) -> DataFrame:
                                           for lane in lanes]).alias("pairs")))
 
 
+def combined(lanes: Column, change: Column, sign: int) -> Column:
+    return F.zip_with(lanes, change, lambda a, b: (a + sign * b).bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def with_paragraph(whole: Column, pairs: Column, paragraph_whole: Column, paragraph_pairs: Column) -> tuple[Column, Column]:
+    """Both groups of lanes after a paragraph with these lanes joins the document."""
+    return combined(whole, paragraph_whole, 1), combined(pairs, paragraph_pairs, 1)
+
+
+def without_paragraph(whole: Column, pairs: Column, paragraph_whole: Column, paragraph_pairs: Column) -> tuple[Column, Column]:
+    """Both groups of lanes after a paragraph with these lanes leaves the document."""
+    return combined(whole, paragraph_whole, -1), combined(pairs, paragraph_pairs, -1)
+
+
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, whole, pairs``: the two groups of lanes of each text; texts without
     a pair of words have zeros there."""
@@ -74,61 +86,38 @@ def likeness(whole: Column, pairs: Column, other_whole: Column, other_pairs: Col
              .otherwise(F.least(F.greatest(near, F.lit(0.0)), F.lit(1.0))))
 
 
-def next_in_order(rows: DataFrame, order: list[Column], value: str) -> DataFrame:
-    """Add ``next``: ``value`` of the following row in the order of the whole
-    table; the last row is followed by the first.
+def in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
+    """Add ``range``: the number of the range of ``rank`` that a row lies in, with ranges
+    of about equally many rows.
 
-    The table is range-partitioned, each part looks ahead within itself, and the
-    parts' last rows take the first row of the part after.
+    The boundaries, one for each range, travel in the plan; a row is first placed among
+    every fiftieth of them, then among the fifty that follow.
     """
-    parts = stored(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ordered-rows")
-    inside = Window.partitionBy("part").orderBy(*order)
-    ahead = parts.withColumn("next", F.lead(value).over(inside)).withColumn("nth", F.row_number().over(inside))
-    by_part = Window.orderBy("part")
-    firsts = (ahead.filter("nth = 1").select("part", F.col(value).alias("first"))
-                   .select("part", F.coalesce(F.lead("first").over(by_part), F.first("first").over(by_part)).alias("after")))
-    return ahead.join(firsts, "part").select(*rows.columns, F.coalesce("next", "after").alias("next"))
-
-
-def edited_with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Fingerprints of every document and of an edited copy whose last third is
-    replaced by as much of the start of the next document (descending id, null
-    last; the first follows the last).
-
-    Returns ``doc_id, n_chars, edited_sha256``, both fingerprints as text, and
-    the likeness of the document to its edited copy and to the next document.  A
-    null text is empty.  Rows that repeat id and text count as one document, and
-    all get its result.
+    steps = [i / ranges for i in range(1, ranges)]
+    bounds = (rows.agg(F.percentile_approx("rank", steps, 10 * ranges)).first()[0] if steps else None) or []
+    groups = [bounds[i:i + 50] for i in range(0, len(bounds), 50)]
+    below = lambda values: F.size(F.filter(values, lambda b: b < F.col("rank")))
+    if not groups:
+        return rows.withColumn("range", F.lit(0))
+    heads = F.array(*[F.lit(g[0]).cast("long") for g in groups])
+    inner = F.array(*[F.array(*[F.lit(b).cast("long") for b in g]) for g in groups])
+    return (rows.withColumn("group", F.greatest(below(heads) - 1, F.lit(0)))
+                .withColumn("range", 50 * F.col("group") + below(F.get(inner, F.col("group")))).drop("group"))
+
+
+def with_next(rows: DataFrame, value: Column) -> DataFrame:
+    """Add ``nth``, a row's place in its ``range`` by ``rank`` and ``tie``, and ``next``: ``value``
+    of the row that follows in the whole table; the last row is followed by the first.
+
+    Each range also gets the first row of the range after it, so that it can look ahead
+    by itself.  There are no more such rows than ranges, save for repeated ones.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    key = F.concat_ws(":", F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.hex(F.xxhash64(body)))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"), body.alias("text"))
-    ids = rows.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first(F.length("text")).alias("n_chars"))
-    links = next_in_order(ids, [F.col("doc_id").desc_nulls_last(), F.col("key")], "key")
-
-    texts = rows.groupBy("key").agg(F.first("text").alias("text"))
-    third = F.floor(F.length("text") / 3).cast("int")
-    heads = (texts.join(links.select(F.col("next").alias("key"), F.col("key").alias("owner"),
-                                     F.floor(F.col("n_chars") / 3).cast("int").alias("part")), "key")
-                  .select(F.col("owner").alias("key"), F.left("text", F.col("part")).alias("head")))
-    edited = F.concat(F.left("text", F.length("text") - third), F.col("head"))
-    both = (texts.join(heads, "key").select("key", F.explode(F.array(
-                F.struct(F.lit(False).alias("edited"), F.col("text").alias("text")),
-                F.struct(F.lit(True).alias("edited"), edited.alias("text")))).alias("one")).select("key", "one.*"))
-    lanes = fingerprints(both, ["key", "edited"])
-    digests = both.filter("edited").select("key", F.sha2("text", 256).alias("edited_sha256"))
-    side = lambda edited, name: F.max_by(name, F.when(F.col("edited") == edited, 1))
-    marks = stored(lanes.groupBy("key").agg(
-        side(False, "whole").alias("whole"), side(False, "pairs").alias("pairs"),
-        side(True, "whole").alias("edited_whole"), side(True, "pairs").alias("edited_pairs"))
-        .join(digests, "key"), "fingerprints")
-    following = marks.select(F.col("key").alias("next"), F.col("whole").alias("next_whole"),
-                             F.col("pairs").alias("next_pairs"))
-    own = F.col("whole"), F.col("pairs")
-    result = (marks.join(links, "key").join(following, "next").select(
-        "key", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-        as_text(*own).alias("fingerprint"),
-        as_text(F.col("edited_whole"), F.col("edited_pairs")).alias("edited_fingerprint"),
-        likeness(*own, F.col("edited_whole"), F.col("edited_pairs")).alias("near_edited"),
-        likeness(*own, F.col("next_whole"), F.col("next_pairs")).alias("near_next")))
-    return rows.select("doc_id", "key").join(result, "key").drop("key")
+    around = Window.orderBy("range")
+    tops = rows.groupBy("range").agg(F.min(F.struct("rank", "tie")).alias("top"))
+    tops = tops.select((F.coalesce(F.lag("range").over(around), F.max("range").over(Window.partitionBy()))).alias("before"),
+                       "top.rank", "top.tie")
+    guests = rows.join(F.broadcast(tops), ["rank", "tie"]).withColumn("range", F.col("before")).select(*rows.columns)
+    order = Window.partitionBy("range").orderBy("guest", "rank", "tie")
+    both = rows.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+    return (both.withColumn("next", F.lead(value).over(order)).withColumn("nth", F.row_number().over(order))
+                .filter(~F.col("guest")).drop("guest"))

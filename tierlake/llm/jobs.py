@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.common import stored, word_count
 from tierlake.llm.exactdedup import TextIndex, exact_duplicates
-from tierlake.llm.fingerprints import edited_with_next
 from tierlake.llm.mixing import by_position, plan_mix
 from tierlake.llm.neardup import duplicate_groups
 from tierlake.llm.packing import pack, token_pieces
@@ -56,11 +55,6 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return span_report(rows, found, "row_no", PERSONAL_KINDS).drop("row_no")
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents, and how near they stay after an edit."""
-    return edited_with_next(table(spark, root, "documents"))
-
-
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents' tokens packed into sequences of at most 1024."""
     return pack(token_pieces(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json")))

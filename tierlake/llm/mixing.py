@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import SEPARATOR_RUN, cells_for, running_offsets
+from tierlake.llm.common import SEPARATOR_RUN, cells_for, running_offsets, stored, word_count
 
 
 @dataclass(frozen=True)
@@ -147,3 +147,21 @@ def in_training_order(planned: DataFrame, text: str = "text") -> DataFrame:
     keys = [F.col("use.position"), F.col("order_key")]
     return (uses.withColumn("doc", F.col("doc").withField(text, body))
                 .repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc.*"))
+
+
+def mixed_corpus(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", **options) -> DataFrame:
+    """The documents mixed by their word counts, in training order.
+
+    The plan is made on ids, sources and sizes alone; whole documents move once to meet
+    their uses and once into order.  Equal rows share what the plan gives to any of them.
+    """
+    whole = [F.col(f"`{c}`") for c in docs.columns]
+    same = F.struct(F.xxhash64(*whole).alias("first"), F.xxhash64(F.lit(1), *whole).alias("second")).alias("same")
+    brief = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), same,
+                               word_count(F.col(text)).alias("words")), "document-sizes")
+    uses = (plan_mix(brief, F.col("words"), **options).filter(F.size("uses") > 0)
+            .groupBy("doc.same").agg(F.first("size").alias("size"), F.first("order_key").alias("order_key"),
+                                     F.flatten(F.collect_list("uses")).alias("uses")))
+    one = F.row_number().over(Window.partitionBy("same").orderBy("same"))
+    rows = docs.select(same, F.struct(*whole).alias("doc")).withColumn("one", one).filter("one = 1")
+    return in_training_order(rows.join(uses, "same"), text)
