@@ -8,10 +8,9 @@ the work of an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierlake.llm.common import stored, word_count
-from tierlake.llm.mixing import in_training_order, plan_mix
+from tierlake.llm.common import stored
+from tierlake.llm.mixing import mixed_corpus
 from tierlake.llm.neardup import without_duplicates
 from tierlake.llm.packing import pack, token_pieces
 from tierlake.llm.quality import judge
@@ -39,7 +38,7 @@ def safe_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the mix,
     in training order."""
-    return in_training_order(plan_mix(docs, word_count(F.col("text"))))
+    return mixed_corpus(docs)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
