@@ -40,3 +40,25 @@ def reconcile(left: DataFrame, right: DataFrame, left_count: str = "n_left",
     both = lc.unionByName(rc).groupBy(*cols).agg(F.sum("_l").alias(left_count),
                                                  F.sum("_r").alias(right_count))
     return both.filter(F.col(left_count) != F.col(right_count))
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """How a table changed between two versions with the same columns and unique keys.
+
+    One row per key that is new (``change`` 'added'), gone ('removed') or different
+    ('changed'), with the later row's columns, null where it is gone.  Versions are compared
+    by two hashes of each row, so only the rows that changed are carried along.
+    """
+    cols = after.columns
+    mark = lambda df, side: df.select(key, F.struct(F.xxhash64(*cols), F.xxhash64(F.lit(1), *cols)).alias(side))
+    both = mark(before, "_old").join(mark(after, "_new"), key, "full")
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+               .when(F.col("_old") != F.col("_new"), "changed"))
+    changed = both.select(key, change.alias("change")).filter("change is not null")
+    return changed.join(after, key, "left").select(key, "change", *[c for c in cols if c != key])
+
+
+def apply_changes(before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The later version, from the earlier one and :func:`table_changes`."""
+    kept = before.join(changes.select(key), key, "left_anti")
+    return kept.unionByName(changes.filter("change <> 'removed'").select(*before.columns))

@@ -104,3 +104,12 @@ WITH e AS ({FEED_CONSOLIDATE_BATCH_SQL}),
           count(*) FILTER (WHERE type = 'tip') AS n_tips FROM e GROUP BY ALL)
 SELECT *, n_events / sum(n_events) OVER (PARTITION BY city) AS share_of_city FROM g
 """
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH b AS (SELECT broker_ts, payload AS p FROM ({BRONZE_CTE}) WHERE coalesce(json_valid(payload), false)),
+  o AS (SELECT broker_ts, p, unnest(json_keys(p)) AS field FROM b WHERE json_type(p) = 'OBJECT')
+SELECT field, CASE json_type(p, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+  count(*), min(broker_ts), max(broker_ts)
+FROM o GROUP BY 1, 2
+"""
