@@ -94,6 +94,24 @@ def test_windows_and_sessions_over_batches(spark, root, topic_dir):
         con, streams_sql.STREAM_BUSINESS_FEATURES_SQL)
 
 
+def test_each_hourly_window_is_written_once(spark, root, topic_dir):
+    lake, ck = fresh()
+    S.start_hourly_windows(spark, stream_of(spark, topic_dir), lake, ck)
+    written = spark.read.parquet(S.lake_paths(lake)["hourly"])
+    assert written.select("batch_id").distinct().count() == N_FILES
+    assert written.count() == written.select("window_start", "type").distinct().count()
+    closed, every = (S.read_hourly_windows(spark, lake, with_open=o).count() for o in (False, True))
+    assert 0 < closed < every
+
+
+def test_events_are_published_once_in_any_order(spark, small_root, shuffled_topic):
+    lake, ck = fresh()
+    S.start_consolidation(spark, stream_of(spark, shuffled_topic[0]), Tables(spark, small_root).businesses, lake, ck)
+    published = S.read_consolidated_topic(spark, lake)
+    events = S.read_silver_events(spark, lake)
+    assert published.count() == published.distinct().count() == events.count()
+
+
 def test_business_upsert_survives_replayed_batches(spark, root):
     changes = spark.read.parquet(Tables(spark, root).path("business_changes"))
     src = tempfile.mkdtemp(prefix="changes-")
