@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["businesses", "reviewers", "reviews", "tips", "checkins", "feed_messages",
-          "business_changes", "review_vectors", "questions", "conversations"]
+          "business_changes", "review_vectors", "questions", "relevance_labels", "conversations"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -384,11 +384,27 @@ def publish_gold_daily(spark: SparkSession, gold: DataFrame, path: str) -> None:
     write_partitioned(gold, path, "overwrite", ["review_date"])
 
 
-def refresh_daily_city_activity(spark: SparkSession, reviews: DataFrame, businesses: DataFrame,
-                                path: str, start: str, end: str) -> None:
-    """Rebuild the mart's days in ``[start, end)`` from all reviews as they
+def store_review_facts(reviews: DataFrame, businesses: DataFrame, path: str) -> None:
+    """Store what city marts need of each silver review, without its text, by month."""
+    facts = reviews_with_city(reviews, businesses).select(
+        "user_id", "stars", "city", "review_date", F.trunc("review_date", "month").alias("review_month"))
+    write_partitioned(facts, path, "overwrite", ["review_month"])
+
+
+def read_review_facts(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stored facts, of all days or of those in ``[start, end)``; only their months are read."""
+    facts = spark.read.parquet(path)
+    if start is not None:
+        first, last = (F.lit(day).cast("date") for day in (start, end))
+        facts = facts.filter((F.col("review_month") >= F.trunc(first, "month")) & (F.col("review_month") <= last)
+                             & (F.col("review_date") >= first) & (F.col("review_date") < last))
+    return facts
+
+
+def refresh_daily_city_activity(spark: SparkSession, facts: str, path: str, start: str, end: str) -> None:
+    """Rebuild the mart's days in ``[start, end)`` from the stored facts at ``facts`` as they
     are now, so late reviews of those days count."""
-    gold = daily_city_activity(reviews_with_city(reviews, businesses)).select(*GOLD_COLUMNS)
+    gold = daily_city_activity(read_review_facts(spark, facts, start, end)).select(*GOLD_COLUMNS)
     refresh_day_partitions(spark, gold, path, "review_date", start, end)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators.retrieval import hashed_embedding
-from tierlake.plans import history, marts, quality, retrieval, silver, training
+from tierlake.plans import audience, history, marts, quality, retrieval, silver, training
 from tierlake.sources.lake import lake_write, table_location, write_partitioned
 from tierlake.sources.tables import Tables
 
@@ -66,6 +66,16 @@ def gold_daily_city_activity(spark: SparkSession, root: str, lake: str) -> str:
                       "overwrite", ["review_date"])
 
 
+def business_activity_timeline(spark: SparkSession, root: str, lake: str) -> str:
+    return lake_write(audience.business_activity_timeline(spark, root), lake, "silver", "business_activity", "overwrite",
+                      ["activity_date"])
+
+
+def retrieval_evaluation(spark: SparkSession, root: str, lake: str, run_id: str | None = None) -> str:
+    """The measures of one run, added to those of earlier runs."""
+    return lake_write(_stamp(retrieval.retrieval_evaluation(spark, root), run_id), lake, "gold", "retrieval_evaluation")
+
+
 def orphan_reviews(spark: SparkSession, root: str, lake: str) -> str:
     return lake_write(marts.orphan_reviews(spark, root), lake, "dlq", "orphan_reviews", "overwrite")
 

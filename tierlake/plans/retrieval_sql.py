@@ -136,3 +136,22 @@ SELECT q.question_id, 'Question: ' || q.text || coalesce(g.body, '') AS prompt,
   coalesce(g.ids, []::VARCHAR[]) AS source_ids, CAST(coalesce(g.n, 0) AS INTEGER) AS n_words
 FROM questions q LEFT JOIN g USING (question_id)
 """
+
+RETRIEVAL_EVALUATION_SQL = f"""
+WITH g AS (SELECT question_id, review_id, grade AS gain FROM relevance_labels
+           WHERE grade > 0 AND question_id IN (SELECT question_id FROM questions)),
+  i AS (SELECT question_id, count(*) AS wanted, sum(CASE WHEN n <= 5 THEN gain / log2(n + 1) END) AS ideal FROM (
+          SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY gain DESC) AS n FROM g) GROUP BY question_id),
+  r AS (SELECT 'keyword' AS method, question_id, rank, review_id FROM ({KEYWORD_SEARCH_BM25_SQL})
+        UNION ALL SELECT 'vector', question_id, rank, review_id FROM ({VECTOR_TOPK_SQL})
+        UNION ALL SELECT 'hybrid', question_id, rank, review_id FROM ({HYBRID_SEARCH_SQL})
+        UNION ALL SELECT 'reranked', question_id, rank, review_id FROM ({RERANK_CANDIDATES_SQL})),
+  m AS (SELECT unnest(['keyword', 'vector', 'hybrid', 'reranked']) AS method),
+  s AS (SELECT m.method, i.question_id, wanted, ideal, count(g.gain) AS hits, min(CASE WHEN g.gain > 0 THEN rank END) AS best,
+          sum(g.gain / log2(rank + 1)) AS dcg
+        FROM m CROSS JOIN i LEFT JOIN r ON r.method = m.method AND r.question_id = i.question_id AND rank <= 5
+        LEFT JOIN g ON g.question_id = r.question_id AND g.review_id = r.review_id GROUP BY ALL)
+SELECT m.method, count(question_id), avg(hits / wanted), avg(CASE WHEN question_id IS NOT NULL THEN coalesce(1 / best, 0) END),
+  avg(CASE WHEN question_id IS NOT NULL THEN coalesce(dcg / ideal, 0) END)
+FROM m LEFT JOIN s USING (method) GROUP BY m.method
+"""
