@@ -167,6 +167,8 @@ def test_articles_are_extracted(spark, root):
             ("<html><head><meta charset=utf-8><title>T</title><style>p {}</style><body><article><p>No end of head.</article></html>",
              "No end of head."),
             ("<head><title>T</title><main><p>No body either.</main>", "No body either."),
+            ("""<article><p>See <a href="x" title="say "hi">this</a> <b class='a>b'>now</b>.</article>""", "See this now."),
+            ("<article><p>Deep." + "<i>" * 20_000 + "</u>" * 20_000 + "</article>", "Deep."),
             (None, ""), ("", ""), ("<p", ""), ("<article><p>" + "long text. " * 20_000, ("long text. " * 20_000).strip())]
     rows = pages.select(F.col("page_id").cast("long"), "url", "html").unionByName(spark.createDataFrame(
         [(-1 - i, None, h) for i, (h, _) in enumerate(made)], "page_id long, url string, html string"))

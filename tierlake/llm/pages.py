@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A comment, a declaration, or a tag with its name and attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# A comment, a declaration, or a tag with its name and attributes.  A quote opens a value
+# only after an equals sign.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*["']?([^"'>]*)""", re.I)
 TOKEN = re.compile(r"[a-z]+")
 # Elements whose content is never text of the page, and elements without an end.
@@ -57,6 +59,7 @@ class Page:
         self.pieces: list[tuple[int, str]] = []
         self.linked: list[int] = [0]  # characters of link text in each block
         stack: list[tuple[str, int]] = [("html", 0)]
+        unclosed = Counter()  # open elements by name
         silent, in_link, at = 0, 0, 0
 
         def say(text: str) -> None:
@@ -71,6 +74,7 @@ class Page:
             nonlocal silent, in_link
             while len(stack) > down_to:
                 tag = stack.pop()[0]
+                unclosed[tag] -= 1
                 silent -= tag in SILENT
                 in_link -= tag == "a"
                 if tag in BLOCKS:
@@ -86,7 +90,7 @@ class Page:
                 continue
             tag = match[2].lower()
             if match[1]:
-                for depth in range(len(stack) - 1, 0, -1):
+                for depth in range(len(stack) - 1, 0, -1) if unclosed[tag] else ():
                     if stack[depth][0] == tag:
                         close(depth)
                         break
@@ -114,6 +118,7 @@ class Page:
                 self.linked.append(0)
                 node = len(self.tags) - 1
             stack.append((tag, node))
+            unclosed[tag] += 1
             silent += tag in SILENT
             in_link += tag == "a"
             if tag in RAW:
