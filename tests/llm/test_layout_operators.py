@@ -96,6 +96,17 @@ def test_shards_are_even_and_keep_equal_texts(spark):
     assert shard_by_size(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_groups_smaller_than_a_shard_stay_whole(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "y" * int(n) + str(i), "s") for i, n in enumerate(rng.integers(0, 400, 2000))]
+    rows += [(10_000 * g + i, f"copy {g} " * 15, "s") for g in range(1, 60) for i in range(3 * g)]
+    found = shard_by_size(frame(spark, rows), shards=8).toPandas()
+    size = found.groupby("shard")["size"].sum()
+    groups = found.groupby("text_crc32").agg(size=("size", "sum"), shards=("shard", "nunique"))
+    assert groups["size"].max() > 0.1 * size.mean() and groups.shards.max() == 1
+    assert len(size) == 8 and size.max() - size.min() < 0.05 * size.mean()
+
+
 TRICKY = ["", " ", " a", "a ", "a  b", "a   b", "\n", "a\n\nb", "a\n\n\nb", "a \n b", "a\tb", "don't we're", "ΟΔΟΣ ΣΑΣ. İst",
           "123 abc123, 45.6!?", "éa ́b", "a\x1cb \x1c", "<|endoftext|> a", "\x00a", "word,, word.", "a\r\nb", "日本語 。 ok"]
 

@@ -4,8 +4,10 @@ Records are ordered by the hash of their text.  Size-weighted samples of the
 keys propose quantile boundaries, one pass measures the exact bytes between
 them, and every range that holds the border of two shards is sampled and cut
 again until the border is exact enough.  Equal texts are neighbours in that
-order, so they share a shard unless their group is too large for one; such a
-group is cut by record.
+order, and a border inside a small group of them moves to the group's edge.
+Larger groups, which would make shards uneven that way, are dealt first, and the
+borders share out the room they leave.  Only a group that no shard has room for
+is cut by record.
 """
 
 from __future__ import annotations
@@ -46,16 +48,35 @@ def weighted_keys(records: DataFrame, total: int, expected: int) -> list[str]:
     return sorted(r[0] for r in found.collect())
 
 
-def splitters(records: DataFrame, shards: int, cuts_per_round: int, sample_per_cut: int,
-              tolerance: float) -> list[str]:
-    """Keys at which the bytes before them are ``1/shards, 2/shards, ...`` of all,
-    within ``tolerance`` of a shard or half a record.
+def dealt_groups(records: DataFrame, room: list[float], least: float) -> dict[str, int]:
+    """Shards of the groups of equal texts that weigh more than ``least``, the
+    heaviest first, each where most room is left; takes it from ``room``.
+
+    At most ``total / least`` groups are that heavy, whatever the size of the table.
+    """
+    groups = (records.groupBy(F.substring("key", 1, GROUP).alias("text"))
+                     .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+                     .filter((F.col("rows") > 1) & (F.col("bytes") > least)).collect())
+    home = {}
+    for text, size, _ in sorted(groups, key=lambda g: (-g["bytes"], g["text"])):
+        shard = max(range(len(room)), key=lambda s: (room[s], -s))
+        if size <= room[shard] + least:
+            home[text] = shard
+            room[shard] -= size
+    return home
+
+
+def splitters(records: DataFrame, room: list[float], cuts_per_round: int, sample_per_cut: int,
+              slack: float) -> list[str]:
+    """Keys that share out the records' bytes in proportion to each shard's
+    ``room``, within ``slack`` bytes or half a record.
 
     The driver sees a sample of about ``cuts_per_round * sample_per_cut`` keys
     and one total for each range, whatever the size of the table.
     """
     total = total_bytes(records)
-    goals = [total * i / shards for i in range(1, shards)]
+    free = [max(r, 0.0) for r in room]
+    goals = [total * before / (sum(free) or 1.0) for before in accumulate(free[:-1])]
     cuts = {"": 0}  # bytes before each cut
     wide, weight = records, total
     while True:
@@ -71,7 +92,7 @@ def splitters(records: DataFrame, shards: int, cuts_per_round: int, sample_per_c
         before = [cuts[k] for k in known] + [total]
         around = [bisect_right(before, g, hi=len(known)) - 1 for g in goals]
         uneven = {i for i, g in zip(around, goals)
-                  if min(g - before[i], before[i + 1] - g) > tolerance * total / shards}
+                  if min(g - before[i], before[i + 1] - g) > slack}
         if not fresh or not uneven:
             return [known[i] if g - before[i] <= before[i + 1] - g or i + 1 == len(known) else known[i + 1]
                     for i, g in zip(around, goals)]
@@ -106,7 +127,8 @@ def shard_by_size(docs: DataFrame, shards: int = 24, text: str = "text", doc_id:
     Returns ``doc_id, size, text_crc32, shard, slot``: a document weighs its
     UTF-8 bytes plus 8 (a null text has none and the checksum of an empty one),
     and slots number the documents of a shard from 0 without gaps.  Documents of
-    equal text share a shard where that moves less than ``group_slack`` of one.
+    equal text share a shard unless none has room for them; a shard's size is kept
+    to about ``tolerance + group_slack`` of its share.
     Repeated rows and rows without an id are records of their own; an empty
     table gives an empty result.
     """
@@ -118,10 +140,19 @@ def shard_by_size(docs: DataFrame, shards: int = 24, text: str = "text", doc_id:
         F.concat(*[F.lpad(F.hex(k), 16, "0") for k in (
             F.xxhash64(body), F.xxhash64(F.col(doc_id)), F.monotonically_increasing_id())]).alias("key")),
         "shard-records")
-    cuts = splitters(records, shards, cuts_per_round, sample_per_cut, tolerance)
-    cuts = keep_groups(records, cuts, group_slack * total_bytes(records) / shards)
+    share = total_bytes(records) / shards
+    room = [share] * shards
+    home = dealt_groups(records, room, group_slack * share)
+    texts = sorted(home)
+    text_no = range_number(texts) - 1
+    dealt = F.when(F.get(F.lit(texts), text_no) == F.substring("key", 1, GROUP),
+                   F.get(F.lit([home[t] for t in texts]), text_no)) if home else F.lit(None).cast("int")
+    records = records.withColumn("dealt", dealt)
+    rest = records.filter(F.col("dealt").isNull())
+    cuts = splitters(rest, room, cuts_per_round, sample_per_cut, tolerance * share)
+    cuts = keep_groups(rest, cuts, group_slack * share)
     cells = cells_for(records.count() // shards)
-    placed = (records.withColumn("shard", range_number(cuts).cast("int"))
+    placed = (records.withColumn("shard", F.coalesce("dealt", range_number(cuts)).cast("int"))
                      .withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(cells))))
     numbered = running_offsets(placed, ["shard"], "cell", [F.col("key")], F.lit(1), "slot")
     return numbered.select("doc_id", "size", "text_crc32", "shard", "slot")
