@@ -41,10 +41,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                           F.lit(None).cast("int").alias("grown_shard"))
 
 
-def secret_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and places of secrets in every document, from a first ledger run."""
+def secret_scan(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Counts and places of secrets in every document.
+
+    With the folder of a lasting ``ledger``, texts that an earlier run scanned are
+    not scanned again; without one, all are.
+    """
     docs = table(spark, root, "documents").select("doc_id", "text")
-    found = secret_summary(docs, Ledger(spark, scratch_path(spark, "secret-ledger")))
+    found = secret_summary(docs, Ledger(spark, ledger or scratch_path(spark, "secret-ledger")))
     report = span_report(docs.select("doc_id", blob_id("text").alias("blob")), found, "blob", BASE_KINDS)
     return report.drop("blob")
 
@@ -52,7 +56,7 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     rows, found = personal_summary(table(spark, root, "documents").select("doc_id", "text"))
-    return span_report(rows, found, "row_no", PERSONAL_KINDS).drop("row_no")
+    return span_report(rows.select("doc.doc_id", "row_no"), found, "row_no", PERSONAL_KINDS).drop("row_no")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import stored
-from tierlake.llm.spans import Rule, add_matches, located, summarised
+from tierlake.llm.spans import CONTEXT, Rule, add_matches, located, summarised
 
 DIGITS = "0123456789"
 
@@ -39,21 +39,29 @@ BASE_RULES = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(9, 15), "+"),
 )
 # Candidates that only their surroundings can confirm: telephone numbers without
-# a country code, nine-digit identity numbers, and bank account numbers.
+# a country code, nine-digit identity numbers, bank account numbers, and numbers as
+# long as a card's that fail its check digit, as mistyped ones do.
 LOOSE_RULES = (
     Rule("local_phone", r"(?<![0-9+(.-])(?<!\+[0-9]{1,3}[\x20-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])", signs=DIGITS),
     Rule("identity", r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9.-])", signs="-"),
     Rule("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])", signs=DIGITS),
+    Rule("miskeyed_card", r"(?<![0-9+])[0-9](?:[\x20-]?[0-9])++",
+         lambda v: F.length(digits(v)).between(12, 19) & ~card_number(v), DIGITS),
 )
 
 # Words that introduce personal data, and words that introduce other numbers.
 PERSONAL_CUES = ["phone", "tel", "call", "mobile", "contact", "ssn", "social security", "identity", "passport",
-                 "account", "iban", "bank", "telefon", "konto", "cuenta", "compte"]
+                 "account", "iban", "bank", "card", "visa", "telefon", "konto", "karte", "cuenta", "tarjeta",
+                 "compte", "carte"]
 OTHER_CUES = ["version", "license", "isbn", "issn", "order", "invoice", "page", "figure", "table", "part no"]
 # Country codes that open bank account numbers.
 ACCOUNT_COUNTRIES = ["AT", "BE", "CH", "CZ", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO", "PL",
                      "PT", "SE"]
+# How cards are written, and the leading digits that card networks issue.
+CARD_FORM = r"^(?:[0-9]{15,16}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5})$"
+CARD_NETWORKS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
 LABELERS = ("form", "opening", "context")
+BELIEF = 20.0  # imagined spans behind the first belief about each labeler
 
 
 def votes(span: DataFrame) -> DataFrame:
@@ -62,8 +70,10 @@ def votes(span: DataFrame) -> DataFrame:
     number = digits(value)
     form = (F.when(kind == "local_phone", F.when(value.rlike(r"^\(?[2-9][0-9]{2}\)?.{1,2}[2-9]"), 1).otherwise(-1))
              .when(kind == "identity", F.when(number.rlike(r"^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)"), 1).otherwise(-1))
+             .when(kind == "miskeyed_card", F.when(value.rlike(CARD_FORM), 1).otherwise(-1))
              .otherwise(F.when(F.length(F.regexp_replace(value, " ", "")).between(15, 34), 1).otherwise(-1)))
     opening = (F.when(kind == "account", F.when(F.left(value, F.lit(2)).isin(ACCOUNT_COUNTRIES), 1).otherwise(-1))
+                .when(kind == "miskeyed_card", F.when(number.rlike(CARD_NETWORKS), 1).otherwise(-1))
                 .when(value.startswith("("), 1).otherwise(0))
 
     def holds(cues: Sequence[str]) -> Column:
@@ -77,23 +87,24 @@ def reliabilities(counts: dict[tuple[int, ...], int], steps: int = 50) -> dict[t
     """Chance that a span with given votes is personal, by expectation-maximisation.
 
     A labeler has one distribution of votes over personal spans and one over
-    others.  Both start from the belief that it is right in four of five cases.
+    others.  Both start from the belief that it is right in four of five cases,
+    which also counts as ``BELIEF`` imagined spans, so a few candidates cannot
+    overturn it.  Either side is held to be equally likely before the votes: with
+    no labels, a learned share would drift to whichever side is larger.
     """
-    share = 0.5
-    given = [{True: {1: .6, 0: .25, -1: .15}, False: {1: .15, 0: .25, -1: .6}} for _ in LABELERS]
+    belief = {True: {1: .6, 0: .25, -1: .15}, False: {1: .15, 0: .25, -1: .6}}
+    given = [dict(belief) for _ in LABELERS]
     chance: dict[tuple[int, ...], float] = {}
     for _ in range(steps):
         for vote in counts:
-            yes = share * math.prod(g[True][v] for g, v in zip(given, vote))
-            no = (1 - share) * math.prod(g[False][v] for g, v in zip(given, vote))
+            yes = math.prod(g[True][v] for g, v in zip(given, vote))
+            no = math.prod(g[False][v] for g, v in zip(given, vote))
             chance[vote] = yes / (yes + no)
-        # One imagined span of each kind of vote keeps every estimate above zero.
         for at, g in enumerate(given):
             for side in (True, False):
-                weight = {v: 1.0 + sum(n * (chance[k] if side else 1 - chance[k])
-                                       for k, n in counts.items() if k[at] == v) for v in (-1, 0, 1)}
+                weight = {v: BELIEF * belief[side][v] + sum(n * (chance[k] if side else 1 - chance[k])
+                                                        for k, n in counts.items() if k[at] == v) for v in (-1, 0, 1)}
                 g[side] = {v: w / sum(weight.values()) for v, w in weight.items()}
-        share = (1 + sum(n * chance[k] for k, n in counts.items())) / (2 + sum(counts.values()))
     return chance
 
 
@@ -122,7 +133,7 @@ def confirmed(candidates: DataFrame, least: float = 0.8) -> DataFrame:
     """The loose candidates that the trained classifier finds personal.
 
     Training needs only the number of candidates of each kind and vote pattern,
-    at most 81 rows, whatever the size of the corpus.
+    at most 108 rows, whatever the size of the corpus.
     """
     judged = votes(candidates)
     counts = {(r["kind"], tuple(r[n] for n in LABELERS)): r["count"]
@@ -139,16 +150,18 @@ def confirmed(candidates: DataFrame, least: float = 0.8) -> DataFrame:
     return judged.filter(score > math.log(least / (1 - least))).select(*candidates.columns)
 
 
-def find_personal_data(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
+def find_personal_data(docs: DataFrame, text: str = "text", context: int = CONTEXT) -> tuple[DataFrame, DataFrame]:
     """Personal spans of every document.
 
-    Returns the documents without their text but with a ``row_no``, and one row
-    per span with that number.  Null and empty texts have no spans; repeated rows
-    are searched one by one.
+    Returns ``doc, row_no``, where ``doc`` holds a document's columns but the text,
+    whatever their names, and one row per span with that number.  The context
+    labeler sees ``context`` characters before a candidate.  Null and empty texts
+    have no spans; repeated rows are searched one by one.
     """
     rules = [*BASE_RULES, *LOOSE_RULES]
-    scanned = stored(add_matches(docs.withColumn("row_no", F.monotonically_increasing_id()), rules, text),
-                     "personal-matches")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc"),
+                       F.monotonically_increasing_id().alias("row_no"), F.col(text).alias("text"))
+    scanned = stored(add_matches(rows, rules, context=context), "personal-matches")
     found = located(scanned.filter(F.size("matches") > 0), "row_no", rules)
     certain = F.col("kind").isin(list(BASE_KINDS))
     spans = found.filter(certain).unionByName(confirmed(found.filter(~certain)))

@@ -1,8 +1,9 @@
 """Scan every version of every text for secrets, each only once.
 
-A ledger keeps what was found in each blob (a text named by its SHA-256) under
-each rule version.  A new run scans only the blob and rule pairs that the ledger
-lacks, and findings are joined back to every document that holds the blob.
+A ledger keeps where secrets were found in each blob (a text named by its
+SHA-256) under each rule version, never the secrets themselves.  A new run scans
+only the blob and rule pairs that the ledger lacks, and findings are joined back
+to every document that holds the blob.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import stored
-from tierlake.llm.spans import Rule, add_matches, located, summarised
+from tierlake.llm.spans import PLACE, Rule, add_matches, located, summarised
 from tierlake.session import path_join
 from tierlake.sources.lake import path_exists
 
@@ -47,17 +48,31 @@ def blob_id(text: str) -> Column:
 
 
 class Ledger:
-    """Scan results by blob and rule version, in a folder that all runs share."""
+    """Scan results by blob and rule version, in a folder that all runs share.
+
+    Each run writes a part of its own, so runs may overlap.  Two that scan the
+    same blob at once both store it; readers count it once.
+    """
+
+    COLUMNS = f"blob string, rules array<string>, matches array<struct<{PLACE}>>, run string"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.path = spark, path_join(root, "scans")
+        self.spark, self.path = spark, path_join(root, "places")
 
     def scans(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
+        """What all finished runs stored, or None before the first."""
+        return self.spark.read.schema(self.COLUMNS).parquet(self.path) if path_exists(self.spark, self.path) else None
+
+    def findings(self, rules: Sequence[Rule]) -> DataFrame:
+        """``blob, matches``: the places of each rule's matches, once for each blob."""
+        one = F.explode(F.array_intersect("rules", F.array(*[F.lit(r.name) for r in rules])))
+        return (self.scans().filter(F.size("matches") > 0).select("blob", one.alias("name"), "matches")
+                    .withColumn("matches", F.filter("matches", lambda m: m["rule"] == F.col("name")))
+                    .filter(F.size("matches") > 0).dropDuplicates(["blob", "name"]).drop("name"))
 
     def update(self, docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
         """Scan the blobs of ``docs`` that a rule has not seen and return the
-        ledger's scans of these rules (``blob, matches``)."""
+        ledger's findings of these rules."""
         wanted = F.array(*[F.lit(r.name) for r in rules])
         blobs = (docs.select(blob_id(text).alias("blob"), F.col(text).alias("text"))
                      .filter(F.col("text") != "").groupBy("blob").agg(F.first("text").alias("text")))
@@ -68,16 +83,15 @@ class Ledger:
             seen = known.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
             unseen = F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>")))
             todo = blobs.join(seen, "blob", "left").withColumn("rules", unseen).drop("seen").filter(F.size("rules") > 0)
-        scanned = add_matches(todo, rules, wanted=F.col("rules"))
-        scanned.withColumn("run", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(self.path)
-        names = [r.name for r in rules]
-        return (self.scans().withColumn("matches", F.filter("matches", lambda m: m["rule"].isin(names)))
-                    .filter(F.size("matches") > 0).select("blob", "matches"))
+        places = F.transform("matches", lambda m: m.dropFields("before", "value"))
+        scanned = add_matches(todo, rules, wanted=F.col("rules")).select("blob", "rules", places.alias("matches"))
+        scanned.write.parquet(path_join(self.path, f"run={uuid.uuid4().hex}"))
+        return self.findings(rules)
 
 
 def find_secrets(docs: DataFrame, ledger: Ledger, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """Spans of all secrets in the blobs of the ledger, brought up to date with
-    ``docs``: ``blob, rule, kind, rank, start, end, before, value``."""
+    ``docs``: ``blob, rule, kind, rank, start, end``."""
     return located(ledger.update(docs, rules, text), "blob", rules)
 
 

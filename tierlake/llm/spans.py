@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTEXT = 24  # characters kept before a match
+PLACE = "rule:string,gap:int,length:int,accepted:boolean"  # a match without its text
 
 
 def always(_: Column) -> Column:
@@ -34,13 +35,15 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
-def add_matches(df: DataFrame, rules: Sequence[Rule], text: str = "text", wanted: Column | None = None) -> DataFrame:
+def add_matches(df: DataFrame, rules: Sequence[Rule], text: str = "text", wanted: Column | None = None,
+                context: int = CONTEXT) -> DataFrame:
     """Replace ``text`` by ``matches``: every match of every rule, in text order.
 
     A match carries its rule's name, the length of the gap before it, its own
-    length, the end of that gap and the matched value.  The gaps come from
-    splitting the text at the same pattern.  ``wanted`` is an optional array of
-    rule names to which a row's scan is limited.
+    length, whether it counts, the last ``context`` characters of that gap and
+    the matched value.  The gaps come from splitting the text at the same
+    pattern.  ``wanted`` is an optional array of rule names to which a row's scan
+    is limited.
     """
     none = F.array().cast("array<string>")
     found = df
@@ -59,32 +62,32 @@ def add_matches(df: DataFrame, rules: Sequence[Rule], text: str = "text", wanted
         gaps = F.slice(F.split(F.col(text), rule.pattern, -1), F.lit(1), F.size(hits))
         made = F.zip_with(gaps, hits, lambda gap, hit: F.struct(
             F.lit(rule.name).alias("rule"), F.length(gap).alias("gap"), F.length(hit).alias("length"),
-            F.right(gap, F.lit(CONTEXT)).alias("before"), hit.alias("value")))
+            rule.accept(hit).alias("accepted"), F.right(gap, F.lit(context)).alias("before"), hit.alias("value")))
         return F.when(F.size(hits) > 0, made).otherwise(
-            F.array().cast("array<struct<rule:string,gap:int,length:int,before:string,value:string>>"))
+            F.array().cast(f"array<struct<{PLACE},before:string,value:string>>"))
 
     kept = [c for c in df.columns if c != text]
     return found.select(*kept, F.flatten(F.array(*[pieces(i, r) for i, r in enumerate(rules)])).alias("matches"))
 
 
 def located(scanned: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
-    """One row per accepted match: ``key, rule, kind, rank, start, end, before,
-    value``; places count code points from 0 and ``end`` is exclusive.  ``rank``
-    is the rule's place in the list."""
+    """One row per accepted match: ``key, rule, kind, rank, start, end``, and
+    ``before, value`` if the matches still have them.  Places count code points
+    from 0 and ``end`` is exclusive.  ``rank`` is the rule's place in the list."""
     so_far = (Window.partitionBy(key, "rule").orderBy("nth")
                     .rowsBetween(Window.unboundedPreceding, 0))
     rows = (scanned.select(key, F.posexplode("matches").alias("nth", "match"))
                    .select(key, "nth", "match.*")
                    .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far)))
-    accepted, kind, rank = F.lit(False), F.lit(""), F.lit(-1)
+    kind, rank = F.lit(""), F.lit(-1)
     for i, rule in enumerate(rules):
         here = F.col("rule") == rule.name
-        accepted = F.when(here, rule.accept(F.col("value"))).otherwise(accepted)
         kind = F.when(here, F.lit(rule.kind)).otherwise(kind)
         rank = F.when(here, F.lit(i)).otherwise(rank)
-    return (rows.filter(accepted)
+    return (rows.filter("accepted")
                 .select(key, "rule", kind.alias("kind"), rank.alias("rank"),
-                        (F.col("end") - F.col("length")).alias("start"), "end", "before", "value"))
+                        (F.col("end") - F.col("length")).alias("start"), "end",
+                        *[c for c in ("before", "value") if c in rows.columns]))
 
 
 def span_list(spans: Column) -> Column:
