@@ -30,9 +30,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return without_duplicates(docs)
 
 
-def safe_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Mask secrets in the texts."""
-    return mask_secrets(docs, Ledger(spark, scratch_path(spark, "secret-ledger")))
+def safe_documents(spark: SparkSession, docs: DataFrame, root: str, ledger: str | None = None) -> DataFrame:
+    """Mask secrets in the texts.  Texts that a lasting ledger knows aren't scanned again."""
+    return mask_secrets(docs, Ledger(spark, ledger or scratch_path(spark, "secret-ledger")))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,9 +55,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under ``root``."""
+def run(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Apply all stages to the documents under ``root``.
+
+    ``ledger`` is the folder of a secrets ledger that outlives the run.
+    """
     docs = spark.read.parquet(path_join(root, "documents.parquet"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        options = {"ledger": ledger} if stage is safe_documents else {}
+        docs = stored(stage(spark, docs, root, **options), name.replace(" ", "-"))
     return docs
