@@ -88,11 +88,12 @@ def covered(rule: Rule, rows: pd.DataFrame) -> np.ndarray:
     return hit
 
 
-def grow(rows: pd.DataFrame, bad: np.ndarray, names: list[str], steps: int = 32) -> Rule:
-    """Add the test with the largest information gain until no good row is covered."""
+def grow(rows: pd.DataFrame, bad: np.ndarray, names: list[str], most_tests: int, steps: int = 32) -> Rule:
+    """Add the test with the largest information gain until no good row is covered
+    or the rule has ``most_tests``."""
     rule: list[Test] = []
     alive = np.ones(len(rows), bool)
-    while (alive & ~bad).any() and len(rule) < 4:
+    while (alive & ~bad).any() and len(rule) < most_tests:
         p, n = (alive & bad).sum(), (alive & ~bad).sum()
         best, gain = None, 1e-9
         for name in names:
@@ -119,20 +120,23 @@ def grow(rows: pd.DataFrame, bad: np.ndarray, names: list[str], steps: int = 32)
     return tuple(rule)
 
 
-def learn_rules(rows: pd.DataFrame, names: list[str], least_precision: float = 0.95, least_rows: int = 3) -> list[Rule]:
+def learn_rules(rows: pd.DataFrame, names: list[str], least_precision: float = 0.95, least_rows: int = 3,
+                most_rules: int = 16, most_tests: int = 4) -> list[Rule]:
     """Ordered rules for rows with ``bad`` set.
 
     A rule must be right for ``least_precision`` of the labelled rows that it
     covers, in the growing and in the pruning part, so that good documents stay.
+    At most ``most_rules`` rules of at most ``most_tests`` tests are tried, which keeps
+    the list short enough to read.
     """
     rules: list[Rule] = []
     pruning = np.arange(len(rows)) % 3 == 2
-    for _ in range(16):
+    for _ in range(most_rules):
         bad = rows["bad"].to_numpy(bool)
         growing = rows[~pruning]
         if bad[~pruning].sum() < least_rows:
             break
-        rule = grow(growing, bad[~pruning], names)
+        rule = grow(growing, bad[~pruning], names, most_tests)
 
         def worth(r: Rule) -> tuple[float, int]:
             hit = covered(r, rows[pruning])
@@ -169,18 +173,19 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, most_rows: int, text
 
 
 def judge(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-          most_rows: int = 20_000) -> DataFrame:
+          most_rows: int = 20_000, most_rules: int = 16, most_tests: int = 4) -> DataFrame:
     """Every document as ``doc`` with its ``counts``, ``base_failed`` and ``kept``.
 
     Texts of under 20 words, or with over 30% of their words in repeated windows,
     fail at once; the learned rules judge the others.  ``labels`` has ``doc_id`` and
     ``quality`` (0 for poor); at most ``most_rows`` of them train the rules, and
-    without any poor ones every text that passes the base is kept.
+    without any poor ones every text that passes the base is kept.  There are at most
+    ``most_rules`` rules of ``most_tests`` tests each.
     """
     rows = labelled_statistics(docs, labels, most_rows, text, doc_id)
     values = statistics("counts")
     verdict = F.lit(True)
-    for rule in reversed(learn_rules(rows, list(values))):
+    for rule in reversed(learn_rules(rows, list(values), most_rules=most_rules, most_tests=most_tests)):
         hit = F.lit(True)
         for test in rule:
             hit = hit & test.holds(values[test.name])
