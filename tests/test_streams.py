@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tierlake.operators.setops import reconcile
-from tierlake.plans import feed, history, streams_sql
+from tierlake.plans import feed, history, streams, streams_sql
 from tierlake.sources.tables import Tables
 from tierlake.sources.topics import topic_read
 from tierlake.streaming import business as B
@@ -215,3 +215,19 @@ def test_consolidation_of_batches_with_only_bad_or_valid_messages(spark, small_r
     lake, ck = fresh()
     S.start_consolidation(spark, stream_of(spark, folder), Tables(spark, small_root).businesses, lake, ck)
     assert_same(S.read_silver_events(spark, lake).select(*feed.EVENT_COLUMNS), con, streams_sql.FEED_CONSOLIDATE_SQL)
+
+
+@pytest.fixture(scope="module")
+def export_of_folders(spark, small_root):
+    """The smallest export with each streamed table as a folder of several files."""
+    out = tempfile.mkdtemp(prefix="folders-")
+    for name in ("feed_messages", "business_changes"):
+        spark.read.parquet(Tables(spark, small_root).path(name)).repartition(3).write.parquet(os.path.join(out, f"{name}.parquet"))
+    Tables(spark, small_root).businesses.write.parquet(os.path.join(out, "businesses.parquet"))
+    return out
+
+
+@pytest.mark.parametrize("job", [
+    "feed_consolidate"])
+def test_streams_read_tables_of_several_files(spark, small_root, export_of_folders, job):
+    assert_same(getattr(streams, job)(spark, export_of_folders), duck(small_root), getattr(streams_sql, f"{job.upper()}_SQL"))
