@@ -230,6 +230,6 @@ def export_of_folders(spark, small_root):
 @pytest.mark.parametrize("job", [
     "feed_consolidate", "feed_to_bronze", "stream_business_features", "stream_batch_reconcile",
     "stream_business_upsert", "stream_city_sliding_windows", "stream_hourly_windows", "stream_review_dedup",
-    "stream_late_routing"])
+    "stream_late_routing", "stream_reviewer_sessions"])
 def test_streams_read_tables_of_several_files(spark, small_root, export_of_folders, job):
     assert_same(getattr(streams, job)(spark, export_of_folders), duck(small_root), getattr(streams_sql, f"{job.upper()}_SQL"))
