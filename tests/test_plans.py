@@ -3,6 +3,7 @@ default paths, and no window without a partition key."""
 
 import pytest
 
+from tierlake.operators.keyword_index import term_counts
 from tierlake.plans import history, marts, silver
 
 
@@ -54,3 +55,24 @@ def test_top_n_limits_each_group_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in names
     names = [n.nodeName() for n in nodes(silver.reviews_to_silver(spark, root))]
     assert names.count("WindowGroupLimit") >= 1
+
+
+def first_heavy_step(df, source):
+    """What rows meet first after the step whose text starts with ``source``: an exchange
+    or an aggregate, whichever comes earlier; None without either."""
+    def path(node):
+        if node.toString().startswith(source):
+            return []
+        for i in range(node.children().size()):
+            below = path(node.children().apply(i))
+            if below is not None:
+                return [*below, node.nodeName()]
+
+    return next((name for name in path(df._jdf.queryExecution().sparkPlan()) if name == "Exchange" or "Aggregate" in name), None)
+
+
+def test_terms_of_a_document_are_counted_by_row(spark):
+    rows = [("a", 4, ["x", "y", "x", "x"]), ("b", 1, ["\u00e9"]), ("c", 0, [])]
+    got = term_counts(spark.createDataFrame(rows, "doc_id string, n_terms int, terms array<string>"))
+    assert sorted(map(tuple, got.collect())) == [("a", 4, "x", 3), ("a", 4, "y", 1), ("b", 1, "\u00e9", 1)]
+    assert first_heavy_step(got, "Generate") is None

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.text import terms
+from tierlake.functions.text import counted, terms
 from tierlake.operators.retrieval import bm25_ranking
 from tierlake.session import path_join
 from tierlake.sources.lake import path_exists
@@ -24,6 +24,11 @@ def bucket_of(term: str) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("int")
 
 
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_terms, term, n_occurrences`` from documents with their ``terms``."""
+    return docs.select("doc_id", "n_terms", F.inline(counted(F.col("terms"))))
+
+
 class KeywordIndex:
     """The index in the folder ``root``."""
 
@@ -43,8 +48,7 @@ class KeywordIndex:
             nth = self.spark.read.parquet(self.documents_path).agg(F.coalesce(F.max("nth"), F.lit(-1))).first()[0] + 1
         load = f"load-{uuid.uuid4().hex}"
         split = docs.select("doc_id", "business_id", terms("text").alias("terms")).withColumn("n_terms", F.size("terms"))
-        (split.select("doc_id", "n_terms", F.explode("terms").alias("term"))
-              .groupBy("doc_id", "n_terms", "term").agg(F.count("*").cast("int").alias("n_occurrences"))
+        (term_counts(split)
               .select("term", "doc_id", "n_occurrences", "n_terms", F.lit(load).alias("load"), bucket_of("term").alias("bucket"))
               .hint("rebalance", "bucket").sortWithinPartitions("load", "bucket", "term")
               .write.mode("append").partitionBy("load", "bucket").parquet(self.postings_path))
