@@ -5,6 +5,7 @@ import pytest
 
 from tierlake.operators.keyword_index import term_counts
 from tierlake.plans import history, marts, silver
+from tierlake.plans.audience import shared_members
 
 
 def nodes(df):
@@ -76,3 +77,11 @@ def test_terms_of_a_document_are_counted_by_row(spark):
     got = term_counts(spark.createDataFrame(rows, "doc_id string, n_terms int, terms array<string>"))
     assert sorted(map(tuple, got.collect())) == [("a", 4, "x", 3), ("a", 4, "y", 1), ("b", 1, "\u00e9", 1)]
     assert first_heavy_step(got, "Generate") is None
+
+
+def test_shared_pairs_move_before_they_are_counted(spark):
+    rows = [("p", "u"), ("q", "u"), ("r", "u"), ("p", "v"), ("q", "v"), ("s", "w")]
+    got = shared_members(spark.createDataFrame(rows, "item string, member string"), "item", "member", block=1)
+    assert first_heavy_step(got, "SortMergeJoin [member") == "Exchange"
+    assert sorted(map(tuple, got.collect())) == [
+        ("p", "q", 2), ("p", "r", 1), ("q", "p", 2), ("q", "r", 1), ("r", "p", 1), ("r", "q", 1)]

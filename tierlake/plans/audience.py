@@ -21,15 +21,19 @@ def shared_members(pairs: DataFrame, item: str, member: str, block: int = 200) -
 
     ``pairs`` lists distinct items and members.  The items of one member are cut into
     blocks of about ``block``, and each two blocks meet by themselves, so that the many
-    pairs of a very active member spread over many tasks.
+    pairs of a very active member spread over many tasks.  Each pair is counted in one
+    direction, and moves before it is counted: few repeat within a task, and counting them
+    there would hold all of its pairs in memory.
     """
     blocks = pairs.groupBy(member).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     dealt = pairs.join(blocks, member).withColumn("own", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = dealt.select(member, item, F.col("own").alias("x"), every.alias("y"))
     right = dealt.select(member, F.col(item).alias("other"), every.alias("x"), F.col("own").alias("y"))
-    return (left.join(right, [member, "x", "y"]).filter(F.col(item) != F.col("other"))
-                .groupBy(item, "other").agg(F.count("*").alias("n_shared")))
+    counts = (left.join(right, [member, "x", "y"]).filter(F.col(item) < F.col("other")).select(item, "other")
+                  .repartition(item, "other").groupBy(item, "other").agg(F.count("*").alias("n_shared")))
+    ways = F.array(*[F.struct(F.col(a).alias(item), F.col(b).alias("other")) for a, b in ((item, "other"), ("other", item))])
+    return counts.select(F.inline(ways), "n_shared")
 
 
 def related_businesses(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
