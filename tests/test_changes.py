@@ -40,3 +40,10 @@ def test_erased_reviewers_are_gone_from_all_tables(spark, small_root, tmp_path):
     assert all(r["n_removed"] == 0 for r in second)
     assert {r["table_name"]: r["n_rows"] for r in second} == {
         name: r["n_rows"] - r["n_removed"] for name, r in first.items()}
+
+
+def test_rows_are_stored_in_parts_without_being_moved(spark, tmp_path):
+    reviewers = spark.range(0, 2000, 1, 3).selectExpr("cast(id as string) as user_id")
+    store_personal_tables({"reviewers": reviewers}, str(tmp_path), parts=2)
+    stored = personal_table(str(tmp_path), "reviewers")
+    assert len(files(stored)) == 3 * 2 and spark.read.parquet(stored).count() == 2000

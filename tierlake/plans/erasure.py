@@ -2,7 +2,8 @@
 
 Tables are split into parts by a hash of the column that names the reviewer or the row.
 Only parts that hold something to erase are written again; all other files stay as they
-are.
+are.  There are few parts, so tasks write to them directly and whole rows are not shuffled
+for it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def store_personal_tables(tables: dict[str, DataFrame], lake: str, parts: int =
     """Store the tables in parts, ready for erasure."""
     for name, df in tables.items():
         part = F.pmod(F.xxhash64(*KEYS[name]), F.lit(parts)).cast("int")
-        write_partitioned(df.withColumn("part", part), personal_table(lake, name), "append", ["part"])
+        write_partitioned(df.withColumn("part", part), personal_table(lake, name), "append", ["part"], gather=False)
 
 
 def quoted_texts(text: F.Column) -> F.Column:
@@ -44,7 +45,7 @@ def rewrite_parts(spark: SparkSession, path: str, rows: DataFrame) -> tuple[int,
     touched = [r["part"] for r in parts if r["gone"] or r["edited"]]
     if touched:
         left = rows.filter(F.col("part").isin(touched) & ~F.col("gone")).drop("gone", "edited")
-        write_partitioned(left, path, "replace_partitions", ["part"])
+        write_partitioned(left, path, "replace_partitions", ["part"], gather=False)
         for row in parts:
             if row["gone"] == row["n"]:  # no row is left that would replace the part
                 left.drop("part").limit(0).write.mode("overwrite").parquet(path_join(path, f"part={row['part']}"))
