@@ -4,7 +4,7 @@ default paths, and no window without a partition key."""
 import pytest
 
 from tierlake.operators.keyword_index import term_counts
-from tierlake.plans import history, marts, silver
+from tierlake.plans import history, marts, silver, trade
 from tierlake.plans.audience import shared_members
 
 
@@ -85,3 +85,7 @@ def test_shared_pairs_move_before_they_are_counted(spark):
     assert first_heavy_step(got, "SortMergeJoin [member") == "Exchange"
     assert sorted(map(tuple, got.collect())) == [
         ("p", "q", 2), ("p", "r", 1), ("q", "p", 2), ("q", "r", 1), ("r", "p", 1), ("r", "q", 1)]
+
+
+def test_terms_of_a_category_move_before_they_are_counted(spark, small_root):
+    assert first_heavy_step(trade.category_praise_complaints(spark, small_root), "Generate explode(terms") == "Exchange"

@@ -57,8 +57,10 @@ def category_praise_complaints(spark: SparkSession, root: str, n: int = 10) -> D
         return (counts.join(categories, "business_id").groupBy("category", *keys)
                       .agg(F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad")))
 
+    # Terms move before they are counted: few repeat within a task, and counting them there
+    # would hold every term of its texts in memory.
     used = by_category(reviews.select("business_id", "good", F.explode("terms").alias("term"))
-                              .groupBy("business_id", "term").agg(*tally), "term")
+                              .repartition("business_id", "term").groupBy("business_id", "term").agg(*tally), "term")
     totals = by_category(reviews.groupBy("business_id").agg(*tally)).select(
         "category", F.col("n_good").alias("good"), F.col("n_bad").alias("bad"))
     scored = (used.join(totals, "category")
