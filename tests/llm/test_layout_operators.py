@@ -25,6 +25,19 @@ def frame(spark, rows):
     return spark.createDataFrame([(i, t, s, 1, "x") for i, t, s in rows], DOCS)
 
 
+def moves(df, column):
+    """How often the plan of ``df`` shuffles the rows that it scans with ``column``."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(re.match(r"[^A-Za-z*]*", line)[0]) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "Scan ExistingRDD" in line and column in line)
+    above, level = [], depth[at]
+    for i in range(at, -1, -1):
+        if depth[i] < level:
+            above.append(lines[i])
+            level = depth[i]
+    return sum(" Exchange " in f" {line.lstrip(' :+-')}" for line in above)
+
+
 def test_sources_meet_their_targets(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join("w" * int(n)), "big" if i % 3 else f"s{i % 5}" if i % 5 else None)
@@ -56,6 +69,16 @@ def test_sources_meet_their_targets(spark):
         assert row.target == pytest.approx(target[name if isinstance(name, str) else None])
 
 
+
+def test_whole_documents_move_twice_into_a_mix(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = frame(spark, [(i, f"made up text {i}", "ab"[i % 2]) for i in range(40)])
+        assert moves(mixed_corpus(docs), "text") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_schedules_invert_their_demand(spark):
     times = spark.range(101).select((F.col("id") / 100).alias("share"))
     for schedule in (FADING, RISING):

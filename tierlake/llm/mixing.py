@@ -156,12 +156,14 @@ def mixed_corpus(docs: DataFrame, text: str = "text", source: str = "source", do
     their uses and once into order.  Equal rows share what the plan gives to any of them.
     """
     whole = [F.col(f"`{c}`") for c in docs.columns]
-    same = F.struct(F.xxhash64(*whole).alias("first"), F.xxhash64(F.lit(1), *whole).alias("second")).alias("same")
-    brief = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), same,
+    same = ["same_1", "same_2"]
+    hashes = [F.xxhash64(*whole).alias("same_1"), F.xxhash64(F.lit(1), *whole).alias("same_2")]
+    brief = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), *hashes,
                                word_count(F.col(text)).alias("words")), "document-sizes")
     uses = (plan_mix(brief, F.col("words"), **options).filter(F.size("uses") > 0)
-            .groupBy("doc.same").agg(F.first("size").alias("size"), F.first("order_key").alias("order_key"),
-                                     F.flatten(F.collect_list("uses")).alias("uses")))
-    one = F.row_number().over(Window.partitionBy("same").orderBy("same"))
-    rows = docs.select(same, F.struct(*whole).alias("doc")).withColumn("one", one).filter("one = 1")
-    return in_training_order(rows.join(uses, "same"), text)
+            .groupBy(*[F.col(f"doc.{c}").alias(c) for c in same])
+            .agg(F.first("size").alias("size"), F.first("order_key").alias("order_key"),
+                 F.flatten(F.collect_list("uses")).alias("uses")))
+    one = F.row_number().over(Window.partitionBy(*same).orderBy(*same))
+    rows = docs.select(*hashes, F.struct(*whole).alias("doc")).withColumn("one", one).filter("one = 1")
+    return in_training_order(rows.join(uses, same), text)
