@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import word_count
+from tierlake.llm.common import possibly_in, word_count
 from tierlake.llm.mixing import FADING, RISING, in_training_order, mixed_corpus, plan_mix
 from tierlake.llm.packing import best_fit, least_bins, pack, token_pieces
 from tierlake.llm.pages import main_text
@@ -79,6 +79,16 @@ def test_whole_documents_move_twice_into_a_mix(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_wanted_rows_are_picked_where_they_are(spark):
+    rows = spark.createDataFrame([(i if i % 100 else None, str(i)) for i in range(20000)], "id long, text string")
+    wanted = rows.filter("text % 10 = 0").select("id", "text")
+    picked = possibly_in(rows, wanted, ["id", "text"])
+    assert picked.columns == rows.columns and picked.exceptAll(wanted).count() < 2000
+    assert wanted.exceptAll(picked).isEmpty()
+    assert moves(picked, "text") == 0
+    assert possibly_in(rows, wanted.limit(0), ["id"]).isEmpty()
+
+
 def test_schedules_invert_their_demand(spark):
     times = spark.range(101).select((F.col("id") / 100).alias("share"))
     for schedule in (FADING, RISING):

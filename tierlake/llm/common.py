@@ -100,6 +100,23 @@ def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataF
     return rows.join(large, key).unionByName(rest)
 
 
+def possibly_in(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``, and a few others, picked where they are.
+
+    A join with ``wanted`` then moves these rows only.  Each wanted key sets one bit of a
+    bitmap with sixteen bits for each key; the bitmap is broadcast and takes 4 MB at most,
+    so beyond two million keys more of the other rows slip through.
+    """
+    page_bits, bits_per_key, most_pages = 8 * 4096, 16, 1024
+    pages = min(most_pages, math.ceil(wanted.count() * bits_per_key / page_bits)) or 1
+    place = F.pmod(F.xxhash64(*keys, F.lit(11)), F.lit(pages * page_bits))
+    page, bit = F.floor(place / page_bits).alias("_page"), (place % page_bits).alias("_bit")
+    bitmap = wanted.select(page, bit).groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))
+    known = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("_bit") % 8).cast("int")) == 1
+    return rows.select("*", page, bit).join(F.broadcast(bitmap), "_page").filter(known).select(*rows.columns)
+
+
 def hash_runs(frames: Iterator[pd.DataFrame], separator: str) -> Iterator[pd.DataFrame]:
     key, digest = None, None
     for frame in frames:

@@ -23,8 +23,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tierlake.llm.common import Workspace, stored, with_group
+from tierlake.llm.common import Workspace, possibly_in, stored, with_group
 from tierlake.llm.wordhash import mixed, window_hashes, word_hashes
 
 BANDS, ROWS = 40, 6
@@ -196,8 +197,9 @@ def exact_links(_: tuple, pairs: pd.DataFrame, own: pd.DataFrame, similarity: fl
 
 
 def full_sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """Each row with the whole set of shingles of its text in the text's place."""
     for frame in frames:
-        yield pd.DataFrame({"set_key": frame["set_key"], "shingles": [shingles(t, width).tobytes() for t in frame["text"]]})
+        yield frame.drop(columns="text").assign(shingles=[shingles(t, width).tobytes() for t in frame["text"]])
 
 
 class Verifier:
@@ -208,24 +210,36 @@ class Verifier:
         self.width, self.similarity, self.block = width, similarity, block
 
     def sets(self, needed: DataFrame) -> DataFrame:
-        """``set_key, shingles`` of the classes in ``needed``, from one text of each.
-
-        A class names one of its rows by id and text, so its copies stay where they are."""
-        chosen = self.work.store(self.classes.join(needed.distinct(), "set_key").select("set_key", "text_key", "doc_id"), "chosen-texts")
-        same = (self.texts["text_key"] == chosen["text_key"]) & self.texts["doc_id"].eqNullSafe(chosen["doc_id"])
-        return self.work.store(self.texts.join(chosen, same).groupBy("set_key").agg(F.first("text").alias("text"))
-                               .mapInPandas(partial(full_sets, width=self.width), "set_key long, shingles binary"), "sets")
+        """``needed``, which has one row for each class, with the classes' ``shingles``.
+
+        They come from one text of each class, which it names by id and text, so all other
+        texts stay where they are."""
+        others = [c for c in needed.columns if c != "set_key"]
+        chosen = self.work.store(self.classes.select("set_key", "text_key", "doc_id").join(needed, "set_key"), "chosen-texts")
+        texts = possibly_in(self.texts, chosen, ["text_key", "doc_id"])
+        same = (texts["text_key"] == chosen["text_key"]) & texts["doc_id"].eqNullSafe(chosen["doc_id"])
+        found = texts.join(chosen, same).groupBy("set_key").agg(*[F.first(c).alias(c) for c in (*others, "text")])
+        schema = T.StructType([*found.drop("text").schema.fields, T.StructField("shingles", T.BinaryType())])
+        return self.work.store(found.mapInPandas(partial(full_sets, width=self.width), schema), "sets")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Bring every pair's second set to its first; a class with many pairs is
-        split into parts."""
+        split into parts.
+
+        A set carries the list of the parts that it has to meet, at most one for each band."""
         pairs = self.work.store(pairs.distinct(), "candidate-pairs")
-        sets = self.sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))
         parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / self.block).alias("parts"))
-        second = (pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts")).drop("parts")
-                       .join(sets.toDF("b", "shingles"), "b"))
-        first = (sets.toDF("a", "own").join(parts.toDF("a", "parts"), "a")
-                      .select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "own"))
+        meets = pairs.join(parts, "a").select(F.col("b").alias("set_key"), "a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.lit(0).alias("parts"))
+        leads = parts.select(F.col("a").alias("set_key"), F.lit(None).alias("a"), F.lit(None).alias("part"), "parts")
+        every = F.collect_list(F.when(F.col("a").isNotNull(), F.struct("a", "part")))
+        needed = (meets.unionByName(leads).groupBy("set_key").agg(every.alias("meets"), F.max("parts").alias("parts"))
+                       .select("set_key", F.col("meets.a").alias("with"), F.col("meets.part").alias("in_part"), "parts"))
+        sets = self.sets(needed)
+        second = (sets.select(F.col("set_key").alias("b"), "shingles", F.explode(F.arrays_zip("with", "in_part")).alias("meet"))
+                      .select(F.col("meet.with").alias("a"), F.col("meet.in_part").alias("part"), "b", "shingles"))
+        first = (sets.filter("parts > 0")
+                     .select(F.col("set_key").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                             F.col("shingles").alias("own")))
         return self.work.store(second.groupBy("a", "part").cogroup(first.groupBy("a", "part"))
                                .applyInPandas(partial(exact_links, similarity=self.similarity), "a long, b long"), "links")
 
@@ -293,10 +307,11 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
     mixed_up = (sizes.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
                                             F.count("*").alias("groups"), F.sum("n").alias("all"), F.max("n").alias("most"))
                      .filter("groups > 1"))
-    rest = work.store(grouped.join(mixed_up, "bucket").join(classes.select("set_key", "bands", "short"), "set_key").select(
-        "bucket", "set_key", "group", "main", "bands", "short",
+    unsettled = work.store(grouped.join(mixed_up, "bucket").select(
+        "bucket", "set_key", "group", "main",
         F.ceil((F.col("all") - F.col("most")) / block).cast("int").alias("left_blocks"),
         F.ceil(F.col("all") / block).cast("int").alias("right_blocks")), "unsettled")
+    rest = work.store(unsettled.join(possibly_in(classes.select("set_key", "bands", "short"), unsettled, ["set_key"]), "set_key"), "unsettled-signatures")
 
     def meet(rows: DataFrame, test: Callable, schema: str) -> DataFrame:
         place = lambda count: F.pmod(F.xxhash64("set_key", F.lit(3)), F.col(count)).cast("int")
@@ -309,7 +324,8 @@ def duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, m
                        .applyInPandas(partial(test, similarity=similarity, miss=miss), schema))
 
     likely = work.store(meet(rest, likely_block, "bucket long, set_key long").distinct(), "likely")
-    close = rest.join(likely, ["bucket", "set_key"]).join(verifier.sets(likely.select("set_key")), "set_key")
+    close = (possibly_in(rest, likely, ["bucket", "set_key"]).join(likely, ["bucket", "set_key"])
+             .join(verifier.sets(likely.select("set_key").distinct()), "set_key"))
     more = meet(work.store(close, "close"), link_block, "a long, b long")
     groups = components(work, links.unionByName(work.store(more, "more-links")))
 
